@@ -104,3 +104,41 @@ def host_report_lines(spark: SparkSession, data_dir: str, out_path: str | None =
         from flowscope.sources.sinks import write_host_report
         write_host_report(lines, out_path)
     return lines
+
+
+def flow_event_encode(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      width_us: int = flows.WINDOW_US) -> DataFrame:
+    """Windowed capture flows published as JSON flow events keyed by flow id.
+
+    The messages are written to a folder sink (``out_path``, or a new folder
+    under the checkpoint root) and the returned frame reads them back, so
+    the events are computed once.
+    """
+    from flowscope.session import work_folder
+    from flowscope.sources.messages import encode_flow_events
+    from flowscope.sources.sinks import write_messages
+    path = out_path or work_folder(spark, "flow-events")
+    events = encode_flow_events(flows.windowed_flow_features(tables.frames(spark, data_dir),
+                                                             width_us))
+    write_messages(events, path)
+    return spark.read.schema("capture_id string, msg_key string, msg_value string").json(path)
+
+
+def training_flow_extraction(spark: SparkSession, data_dir: str,
+                             out_path: str | None = None) -> DataFrame:
+    """Per-set training flows of the listed hosts, written as headerless CSV per set.
+
+    Frames of every capture file under a set's root form one stitched stream;
+    flows are keyed by set and directional 5-tuple.  The returned frame reads
+    back the written rows (plus the label), so extraction runs once.
+    """
+    from flowscope.operators.training import extract_training_flows
+    from flowscope.session import work_folder
+    from flowscope.sources.sinks import write_flow_csv
+    sets = tables.load(spark, data_dir, "capture_sets")
+    listed = catalog.monitored_hosts(tables.load(spark, data_dir, "address_lists"), sets)
+    extracted = extract_training_flows(tables.frames(spark, data_dir), sets, listed)
+    path = out_path or work_folder(spark, "training-flows")
+    write_flow_csv(extracted, path, partition_by="set_name")
+    from flowscope.sources.flow_csv import read_extracted_flows
+    return read_extracted_flows(spark, path)

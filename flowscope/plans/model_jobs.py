@@ -40,9 +40,12 @@ def score_capture_flows(spark: SparkSession, data_dir: str, model=None) -> DataF
         "capture_id", "src_ip", "dst_ip", F.col("sport").alias("key_sport"),
         F.col("dport").alias("key_dport"), "protocol",
         *[F.col(c).cast("double").alias(c) for c in ["sport", "dport", *MODEL_STATISTICS]])
-    return detector.score(model_in, model).select(
-        "capture_id", "src_ip", "dst_ip", "key_sport", "key_dport", "protocol",
-        *MODEL_COLUMNS, "prediction", "prediction_code")
+    # The model derives its own protocol code; the exported one is the fixed
+    # TCP 0 / UDP 1 code of the eligible features, whatever the encoder saw.
+    scored = detector.score(model_in, model).withColumn(
+        "protocol_code", flows.protocol_code_fixed(F.col("protocol")))
+    return scored.select("capture_id", "src_ip", "dst_ip", "key_sport", "key_dport", "protocol",
+                         *MODEL_COLUMNS, "prediction", "prediction_code")
 
 
 def flow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +246,8 @@ def rescore_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   MODEL_COLUMNS), path)
     back = spark.read.option("header", "true").csv(path)
     numeric = [c for c in MODEL_COLUMNS if c != "protocol_code"]
-    # Columns are bound by name; the stored protocol is its code.
+    # Columns are bound by name; the stored protocol is the fixed code
+    # (TCP 0, UDP 1), turned back into text for the model's own encoder.
     codes = F.coalesce(flow_csv.coerce_numeric(F.col("protocol")), F.lit(0.0))
     model_in = back.select(
         F.col("label").alias("stored_label"),

@@ -86,3 +86,11 @@ def read_flow_csv(spark, path: str) -> DataFrame:
           .option("nullValue", "\u0000").csv(path))
     return df.select(F.col("_metadata.file_path").alias("path"),
                      F.monotonically_increasing_id().alias("line_no"), *FLOW_COLUMNS)
+
+
+def read_extracted_flows(spark, path: str) -> DataFrame:
+    """Read back flow CSV folders written per set (``set_name=<name>/``), typed and labelled."""
+    schema = ", ".join(f"`{c}` {flow_type(c)}" for c in FLOW_COLUMNS)
+    df = spark.read.schema(schema).option("header", "false").csv(path)
+    from flowscope.operators.training import set_label
+    return df.select("set_name", *FLOW_COLUMNS, set_label(F.col("set_name")).alias("label"))
