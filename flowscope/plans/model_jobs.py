@@ -269,3 +269,10 @@ def offline_detection(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = hosts.host_report_lines(verdicts)
     sinks.write_host_report(lines, f"{out_dir}/hosts")
     return verdicts
+
+
+def detector_path(spark: SparkSession, data_dir: str, trees: int = 300, seed: int = 42) -> str:
+    """Folder of the detector fitted on the data folder's flow CSV rows (fitted once)."""
+    detector_for(spark, data_dir, trees=trees, seed=seed)
+    source = tables.table_path(data_dir, "flow_csv_rows")
+    return detector.model_folder(spark, source, trees=trees, seed=seed)

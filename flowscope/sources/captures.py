@@ -178,7 +178,9 @@ class CaptureReader(DataSourceReader):
         self.root = root
 
     def partitions(self):
-        return [_FileSplit(p) for p in list_capture_files(self.root)]
+        roots = self.root.split("\n")
+        files = sorted({f for r in roots if r for f in list_capture_files(r)})
+        return [_FileSplit(p) for p in files]
 
     def read(self, partition):
         import pyarrow as pa
@@ -228,10 +230,12 @@ class CaptureDataSource(DataSource):
         return FRAME_SCHEMA
 
     def reader(self, schema):
-        return CaptureReader(self.options.get("path") or self.options["root"])
+        return CaptureReader(self.options.get("path") or self.options["paths"])
 
 
-def read_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Frames of all capture files under ``root``: one scan task per file."""
+def read_captures(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Frames of all capture files under ``root`` (or of listed files): one scan task per file."""
     spark.dataSource.register(CaptureDataSource)
-    return spark.read.format("capture").load(root)
+    if isinstance(root, str):
+        return spark.read.format("capture").load(root)
+    return spark.read.format("capture").option("paths", "\n".join(root)).load()

@@ -148,9 +148,10 @@ def encode_flow_events(window_flows: DataFrame) -> DataFrame:
     return window_flows.select("capture_id", fid.alias("msg_key"), value.alias("msg_value"))
 
 
-def prediction_messages_of(predictions: DataFrame) -> DataFrame:
-    """Prediction events as JSON messages keyed by flow id."""
+def prediction_messages_of(predictions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Prediction events as JSON messages keyed by flow id (``keep`` columns ride along)."""
     value = F.to_json(F.struct(
         "flow_id", _iso(F.col("timestamp")).alias("timestamp"), *FLOW_KEY,
         "prediction", "prediction_code"))
-    return predictions.select(F.col("flow_id").alias("msg_key"), value.alias("msg_value"))
+    return predictions.select(*(keep or []), F.col("flow_id").alias("msg_key"),
+                              value.alias("msg_value"))
