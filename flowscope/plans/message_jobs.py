@@ -25,9 +25,15 @@ def flow_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow messages that do not decode, with partition, offset, raw value and reason."""
     return messages.quarantine_flow_events(tables.flow_messages(spark, data_dir))
 
 
+def prediction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction messages that do not decode, with partition, offset, raw value and reason."""
+    return messages.quarantine_predictions(tables.prediction_messages(spark, data_dir))
+
+
 def host_stats(spark: SparkSession, data_dir: str, threshold_percent: float = THRESHOLD) -> DataFrame:
     return hosts.host_stats(predictions(spark, data_dir), threshold_percent)
 

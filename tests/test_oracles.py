@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from flowscope.plans import capture_jobs, message_jobs
+from flowscope.plans import capture_jobs, csv_jobs, message_jobs, model_jobs
+from flowscope.plans.csv_sql import QUERIES as CSV_QUERIES
 from flowscope.plans.capture_sql import QUERIES as CAPTURE_QUERIES
 from flowscope.plans.message_sql import QUERIES as MESSAGE_QUERIES
 from tests.oracle import assert_matches
@@ -29,3 +30,15 @@ def test_capture_queries(spark, name, folder):
     from tests.conftest import data_root
     data_dir = f"{data_root()}/{folder}"
     assert_matches(CAPTURE_JOBS[name](spark, data_dir), CAPTURE_QUERIES[name], data_dir)
+
+
+CSV_JOBS = {name: getattr(csv_jobs, name, None) or getattr(model_jobs, name)
+            for name in CSV_QUERIES}
+
+
+@pytest.mark.parametrize("name", sorted(CSV_QUERIES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_queries(spark, name, folder):
+    from tests.conftest import data_root
+    data_dir = f"{data_root()}/{folder}"
+    assert_matches(CSV_JOBS[name](spark, data_dir), CSV_QUERIES[name], data_dir)
