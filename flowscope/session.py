@@ -15,6 +15,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Frame decoding is one wide projection; a generated method above the JVM's
+# JIT limit (8000 bytes of bytecode) would run interpreted, so such stages
+# fall back to per-operator code generation instead.
+HUGE_METHOD_LIMIT = "8000"
+SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the code-generation limit unless the user has set one."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, SPARK_DEFAULT_HUGE_METHOD_LIMIT) == SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)
+
+
 def build_session(app_name: str = "flowscope", master: str | None = None,
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
@@ -33,6 +47,7 @@ def build_session(app_name: str = "flowscope", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.hugeMethodLimit": HUGE_METHOD_LIMIT,
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

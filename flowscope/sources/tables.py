@@ -19,6 +19,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured frames; decoding them benefits from the session's code-generation limit."""
+    from flowscope.session import tune_session
+    tune_session(spark)
     return load(spark, data_dir, "capture_frames")
 
 
