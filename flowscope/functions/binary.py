@@ -1,8 +1,8 @@
-"""Reading fixed-position fields out of a binary frame as column expressions.
+"""Reading a binary frame's header bytes as column expressions.
 
-The frame head is turned into hex once per row; every field is then a
-substring of that text converted from base 16.  All of it stays inside the
-JVM and whole-stage code generation; no Python runs per row.
+The frame head is turned into hex text once per row; fields are then
+substrings of that text converted from base 16.  All of it stays inside the
+JVM; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -19,24 +19,3 @@ HEAD_BYTES = 96
 def head_hex(frame: Column, n_bytes: int = HEAD_BYTES) -> Column:
     """Upper-case hex text of the first ``n_bytes`` bytes of ``frame``."""
     return F.hex(F.substring(frame, 1, n_bytes))
-
-
-def _as_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
-def uint_at(hex_text: Column, offset, n_bytes: int) -> Column:
-    """Big-endian unsigned integer of ``n_bytes`` bytes at a 0-based ``offset``.
-
-    Null when the bytes are not all present in ``hex_text``.
-    """
-    start = _as_col(offset) * 2 + 1
-    digits = hex_text.substr(start, F.lit(2 * n_bytes))
-    return F.when(F.length(digits) == 2 * n_bytes,
-                  F.conv(digits, 16, 10).cast("long"))
-
-
-def ipv4_at(hex_text: Column, offset) -> Column:
-    """Dotted-quad text of the four bytes at ``offset``."""
-    off = _as_col(offset)
-    return F.concat_ws(".", *[uint_at(hex_text, off + i, 1).cast("string") for i in range(4)])

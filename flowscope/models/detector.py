@@ -27,6 +27,12 @@ NUMERIC_FEATURES = [c for c in MODEL_COLUMNS if c != "protocol_code"]
 
 BOTNET, BENIGN = "Botnet", "Benign"
 
+# Forest regularisation: depth-limited trees whose nodes keep at least 20
+# training rows, so that trees do not fit label noise in weakly informative
+# flow features (fully grown trees did worse than the majority label).
+MAX_DEPTH = 10
+MIN_INSTANCES = 20
+
 
 class MissingClassifierError(RuntimeError):
     """The model folder has no fitted forest."""
@@ -44,8 +50,8 @@ def _protocol_codes(n_labels: int) -> SQLTransformer:
 
 
 def fit_detector(training: DataFrame, trees: int = 300, seed: int = 42, k: int = 10,
-                 max_depth: int = 12, feature_subset: str = "all",
-                 with_clusters: bool = True) -> PipelineModel:
+                 max_depth: int = MAX_DEPTH, feature_subset: str = "all",
+                 with_clusters: bool = True, min_instances: int = MIN_INSTANCES) -> PipelineModel:
     """Fit encoder, scaler, k-means and forest on labelled, coerced rows.
 
     ``training`` has ``protocol`` text, the 21 numeric features as doubles and
@@ -69,6 +75,7 @@ def fit_detector(training: DataFrame, trees: int = 300, seed: int = 42, k: int =
         forest = RandomForestClassifier(
             featuresCol="scaled", labelCol="label", numTrees=trees, seed=seed,
             featureSubsetStrategy=feature_subset, maxDepth=max_depth,
+            minInstancesPerNode=min_instances,
             predictionCol="prediction_value", probabilityCol="probability",
             rawPredictionCol="raw_prediction").fit(scaled)
         stages.append(forest)

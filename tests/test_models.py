@@ -49,9 +49,9 @@ def test_pca_clusters_and_nearest_centroid_laws(spark, sf0001):
     assert (near["distance"] >= 0).all() and len(near) == len(pc)
 
 
-def test_holdout_accuracy_beats_the_majority_label(spark, sf0001):
-    (row,) = model_jobs.holdout_training(spark, sf0001, trees=20).collect()
-    rows = model_jobs.training_rows(spark, sf0001)
+def test_holdout_accuracy_reaches_the_majority_label(spark, sf001):
+    (row,) = model_jobs.holdout_training(spark, sf001).collect()
+    rows = model_jobs.training_rows(spark, sf001)
     assert row.train_rows + row.test_rows == rows.count()
     from flowscope.models.features import with_split
     test = with_split(rows).where("is_test").groupBy("label").count().collect()
