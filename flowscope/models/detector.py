@@ -27,10 +27,10 @@ NUMERIC_FEATURES = [c for c in MODEL_COLUMNS if c != "protocol_code"]
 
 BOTNET, BENIGN = "Botnet", "Benign"
 
-# Forest regularisation: depth-limited trees whose nodes keep at least 20
+# Forest regularisation: shallow trees whose nodes keep at least 20
 # training rows, so that trees do not fit label noise in weakly informative
 # flow features (fully grown trees did worse than the majority label).
-MAX_DEPTH = 10
+MAX_DEPTH = 6
 MIN_INSTANCES = 20
 
 
