@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.numeric import safe_div
 from flowscope.operators.decode import accepted_packets
+from flowscope.session import checkpoint_root
 from flowscope.schemas import (DIRECTIONAL_STATISTICS, FLOW_KEY, FLOW_STATISTICS,
                                INFORMATIVE_MODEL_STATISTICS)
 
@@ -123,9 +124,13 @@ def flow_statistics(packets: DataFrame, keys: Sequence[str],
     if gap_bucket is None:
         gap_bucket = F.floor(F.col("ts_us") / GAP_BUCKET_US)
     needed = list(dict.fromkeys([*keys, *order, "ts_us", "cap_len", "wire_len", "payload_len"]))
-    # The only full shuffle: decoded packets by (flow, bucket).  The three
-    # branches below all read this one exchange, so frames are decoded once.
-    p = packets.select(*needed).withColumn("_tb", gap_bucket).repartition(*keys, "_tb")
+    # The only full shuffle: decoded packets by (flow, bucket).  The branches
+    # below prune different columns, which would give each its own scan,
+    # decode and exchange; a reliable checkpoint materialises the exchange
+    # once (hash partitioning kept, lineage cut, safe against executor loss).
+    checkpoint_root(packets.sparkSession)
+    p = (packets.select(*needed).withColumn("_tb", gap_bucket).repartition(*keys, "_tb")
+         .checkpoint(eager=True))
     main = p.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_pkts"),
         F.count_if(F.col("payload_len") == 0).alias("null_pkts"),
