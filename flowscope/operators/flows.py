@@ -58,7 +58,11 @@ def inter_arrival_gaps(packets: DataFrame, keys: Sequence[str],
     keys = list(keys)
     if bucket is None:
         bucket = F.floor(F.col("ts_us") / GAP_BUCKET_US)
-    p = packets.select(*keys, "ts_us").withColumn("_tb", bucket)
+    # Both the per-bucket sort and the bucket edges read these packets; one
+    # reliable checkpoint of the exchange keeps them from being decoded twice.
+    checkpoint_root(packets.sparkSession)
+    p = (packets.select(*keys, "ts_us").withColumn("_tb", bucket).repartition(*keys, "_tb")
+         .checkpoint(eager=True))
     return _gaps(p, keys, within_bucket_only)
 
 

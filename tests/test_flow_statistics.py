@@ -92,3 +92,32 @@ def test_windows_restart_flows_and_drop_single_packets(spark):
     assert [r.total_pkts for r in out] == [3, 2]
     assert out[0].total_duration == 3_999_000 and out[1].total_duration == 2_000_000
     assert (out[1].window_end - out[1].window_start).total_seconds() == 5
+
+
+def test_approximate_median_rank_error(spark, sf001):
+    from flowscope.plans import capture_jobs
+    from flowscope.plans.capture_sql import _with
+    from tests.oracle import duckdb_rows
+
+    _, gap_rows = duckdb_rows(_with("""
+        SELECT capture_id, src_ip, dst_ip, sport, dport, protocol, list(gap ORDER BY gap) AS gaps
+        FROM (SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY capture_id, src_ip, dst_ip, sport,
+                                                 dport, protocol ORDER BY ts_us, packet_no) AS gap
+              FROM accepted)
+        WHERE gap IS NOT NULL GROUP BY ALL"""), sf001)
+    gaps = {tuple(r[:6]): r[6] for r in gap_rows}
+    approx = capture_jobs.approx_flow_medians(spark, sf001).collect()
+    assert len(approx) == len(gaps)
+    for row in approx:
+        values = gaps[tuple(row[:6])]
+        n = len(values)
+        assert row.gap_count == n
+        v = row.med_inter_times_approx
+        if n <= 2:
+            assert v == sum(values[:2]) / len(values[:2]) if n == 2 else v == values[0]
+            continue
+        below = sum(1 for g in values if g < v)
+        at_most = sum(1 for g in values if g <= v)
+        middle = (n + 1) / 2
+        nearest = min(max(middle, below + 1), max(at_most, below + 1))
+        assert abs(nearest - middle) <= 0.01 * n + 0.5
