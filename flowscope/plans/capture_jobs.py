@@ -96,13 +96,17 @@ def rule_host_verdicts(spark: SparkSession, data_dir: str,
 
 def host_report_lines(spark: SparkSession, data_dir: str, out_path: str | None = None,
                       threshold_percent: float = hosts.THRESHOLD_PERCENT) -> DataFrame:
-    """``<ip> , <status>`` lines, scored hosts first; written as one text file when
-    ``out_path`` is given."""
+    """``<ip> , <status>`` lines, scored hosts first, written as one text file.
+
+    The file goes to ``out_path`` or a new folder under the checkpoint root.
+    The numbered lines are checkpointed, so writing and returning them does
+    not compute the verdicts twice.
+    """
+    from flowscope.session import work_folder
+    from flowscope.sources.sinks import write_host_report
     lines = hosts.host_report_lines(
         hosts.rule_host_verdicts(tables.frames(spark, data_dir), threshold_percent))
-    if out_path:
-        from flowscope.sources.sinks import write_host_report
-        write_host_report(lines, out_path)
+    write_host_report(lines, out_path or work_folder(spark, "host-report"))
     return lines
 
 

@@ -196,7 +196,25 @@ SELECT s.name AS set_name,
 FROM capture_frames f JOIN capture_sets s ON starts_with(f.path, s.root)
 """
 
+MONITORED_HOSTS_SQL = """
+WITH sets AS (SELECT name AS set_name, replace(lower(name), '_', '') AS tag FROM capture_sets),
+     files AS (SELECT line, lower(regexp_extract(path, '([^/]*)$', 1)) AS fname
+               FROM address_lists
+               WHERE contains(lower(regexp_extract(path, '([^/]*)$', 1)), 'ip')),
+     pairs AS (SELECT s.set_name, s.tag, f.line, contains(f.fname, s.tag) AS by_file
+               FROM files f JOIN sets s
+                 ON contains(f.fname, s.tag) OR contains(replace(lower(f.line), '_', ''), s.tag)),
+     tokens AS (SELECT set_name, tag, by_file,
+                       unnest(regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13)),
+                                                    '[ \\t\\r]+')) AS ip
+                FROM pairs)
+SELECT DISTINCT set_name, ip FROM tokens
+WHERE ip <> '' AND NOT regexp_matches(ip, '[A-Za-z]')
+  AND (by_file OR NOT contains(lower(ip), tag))
+"""
+
 QUERIES = {
+    "monitored_hosts": MONITORED_HOSTS_SQL,
     "packet_decode": PACKET_DECODE_SQL,
     "flow_features": FLOW_FEATURES_SQL,
     "windowed_flow_features": WINDOWED_FLOW_FEATURES_SQL,

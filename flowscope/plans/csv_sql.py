@@ -87,7 +87,52 @@ SELECT path, line_no,
 FROM ({COERCED})
 """
 
+CORRELATION_COLUMNS = ["sport", "dport", *[c for c in FLOW_COLUMNS[5:]]]
+
+
+def _finite_or_null(c: str) -> str:
+    d = _double(c)
+    return f"CASE WHEN isfinite({d}) THEN {d} END"
+
+
+# One row per (row id, column, parsed value); unparseable, NaN and infinite values are null.
+_LONG = f"""
+SELECT rid, column_name, x FROM (
+  SELECT row_number() OVER () AS rid,
+         {", ".join(f"{_finite_or_null(c)} AS {c}" for c in CORRELATION_COLUMNS)}
+  FROM flow_csv_rows)
+UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(CORRELATION_COLUMNS)}))
+"""
+
+_KEPT = f"""
+SELECT column_name FROM ({_LONG}) GROUP BY column_name
+HAVING count(x) > 0 AND min(coalesce(x, 0.0)) <> max(coalesce(x, 0.0))
+"""
+
+INFORMATIVE_COLUMNS_SQL = _KEPT
+
+_PAIRS = f"""
+WITH long AS ({_LONG}), kept AS ({_KEPT}),
+     v AS (SELECT rid, column_name, coalesce(x, 0.0) AS x FROM long
+           WHERE column_name IN (SELECT column_name FROM kept))
+SELECT a.column_name AS a, b.column_name AS b,
+       CASE WHEN a.column_name = b.column_name THEN 1.0 ELSE corr(a.x, b.x) END AS r
+FROM v a JOIN v b USING (rid)
+GROUP BY a.column_name, b.column_name
+"""
+
+FEATURE_CORRELATION_SQL = _PAIRS
+
+CORRELATION_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sum(abs(r)) DESC, a ASC) AS INTEGER) AS rank,
+       a, sum(abs(r)) AS total
+FROM ({_PAIRS}) GROUP BY a
+"""
+
 QUERIES = {
+    "informative_columns": INFORMATIVE_COLUMNS_SQL,
+    "feature_correlation": FEATURE_CORRELATION_SQL,
+    "correlation_ranking": CORRELATION_RANKING_SQL,
     "class_balance": CLASS_BALANCE_SQL,
     "clean_scoring_flows": CLEAN_SCORING_FLOWS_SQL,
     "coerce_training_features": COERCE_TRAINING_FEATURES_SQL,
