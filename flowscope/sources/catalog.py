@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.operators.joins import broadcast_if_small, under_root
+
 CAPTURE_SUFFIXES = (".pcap", ".pcapng")
 
 
@@ -23,12 +25,12 @@ def is_capture_path(path) -> F.Column:
 def capture_catalog(files: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per capture file with the name of its set; empty captures included.
 
-    The set is the one whose root is a prefix of the path; sets are a small,
-    fixed table, so they are broadcast.
+    The set is the one whose root is a prefix of the path, found by a hash
+    join on the path's ancestor folders; files under no set keep a null name.
     """
-    caps = files.where(is_capture_path(F.col("path")))
-    s = F.broadcast(sets.select(F.col("name").alias("set_name"), F.col("root").alias("_root")))
-    joined = caps.join(s, F.col("path").startswith(F.col("_root")), "left")
+    caps = files.where(is_capture_path(F.col("path"))).select("file_id", "path", "size_bytes")
+    s = sets.select(F.col("name").alias("set_name"), F.col("root").alias("_root"))
+    joined = under_root(caps, s, root="_root", how="left")
     return joined.select("file_id", "set_name", "path", base_name(F.col("path")).alias("file_name"),
                          "size_bytes")
 
@@ -42,9 +44,11 @@ def monitored_hosts(address_lines: DataFrame, sets: DataFrame) -> DataFrame:
     neither the tag nor a letter.  Files are those whose base name contains
     ``ip``.
     """
-    tags = F.broadcast(sets.select(F.col("name").alias("set_name"),
-                                   F.replace(F.lower(F.col("name")), F.lit("_"), F.lit(""))
-                                   .alias("tag")))
+    # Matching is by substring, so the (few) set tags are shipped to every
+    # task, after checking how many there are.
+    tags = broadcast_if_small(sets.select(F.col("name").alias("set_name"),
+                                          F.replace(F.lower(F.col("name")), F.lit("_"), F.lit(""))
+                                          .alias("tag")))
     lines = (address_lines.withColumn("_file", F.lower(base_name(F.col("path"))))
              .where(F.col("_file").contains("ip")))
     file_names_set = F.col("_file").contains(F.col("tag"))
