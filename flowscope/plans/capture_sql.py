@@ -51,7 +51,7 @@ FROM (
 ACCEPTED = "SELECT * FROM decoded WHERE skip_reason IS NULL"
 
 # The 25 statistics of the packets of each group of ``keys``.
-def _flow_stats(keys: str, packets: str = "accepted") -> str:
+def _flow_stats(keys: str, packets: str = "accepted", order: str = "ts_us, packet_no") -> str:
     return f"""
 SELECT {keys}, count(*) AS total_pkts,
        count(*) FILTER (WHERE payload_len = 0) AS null_pkts,
@@ -73,9 +73,9 @@ SELECT {keys}, count(*) AS total_pkts,
        0.0::DOUBLE AS var_packet_size_rec, 0.0::DOUBLE AS var_packet_size_sent,
        CAST(max(cap_len) AS INTEGER) AS max_packet_size,
        avg(wire_len) AS average_packet_length,
-       CAST(first(wire_len ORDER BY ts_us, packet_no) AS INTEGER) AS first_packet_length,
+       CAST(first(wire_len ORDER BY {order}) AS INTEGER) AS first_packet_length,
        coalesce(count(*) * 1e6 / nullif(max(ts_us) - min(ts_us), 0), 0.0) AS average_packet_ps
-FROM (SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY {keys} ORDER BY ts_us, packet_no) AS gap,
+FROM (SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY {keys} ORDER BY {order}) AS gap,
              count(*) OVER (PARTITION BY {keys}, wire_len) AS modal
       FROM {packets})
 GROUP BY {keys}
@@ -213,7 +213,21 @@ WHERE ip <> '' AND NOT regexp_matches(ip, '[A-Za-z]')
   AND (by_file OR NOT contains(lower(ip), tag))
 """
 
+TRAINING_FLOW_EXTRACTION_SQL = _with(f"""
+SELECT set_name, {FLOW_KEY}, total_pkts, null_pkts, small_pkts, total_duration, average_payload,
+       stddev_packet_length, freq_packet_length, payload_per_sec, avg_inter_times,
+       med_inter_times, var_packet_size, max_packet_size, average_packet_length,
+       first_packet_length, average_packet_ps,
+       CASE WHEN contains(lower(set_name), 'benign') THEN 0 ELSE 1 END AS label
+FROM flows
+WHERE total_pkts > 1 AND (set_name, src_ip) IN (SELECT set_name, ip FROM listed)
+""", listed=f"SELECT * FROM ({MONITORED_HOSTS_SQL})",
+    stitched=("SELECT a.*, s.name AS set_name FROM accepted a "
+              "JOIN capture_sets s ON starts_with(a.path, s.root)"),
+    flows=_flow_stats(f"set_name, {FLOW_KEY}", "stitched", "ts_us, path, packet_no"))
+
 QUERIES = {
+    "training_flow_extraction": TRAINING_FLOW_EXTRACTION_SQL,
     "monitored_hosts": MONITORED_HOSTS_SQL,
     "packet_decode": PACKET_DECODE_SQL,
     "flow_features": FLOW_FEATURES_SQL,
