@@ -82,21 +82,44 @@ def _gaps(p: DataFrame, keys: list[str], within_bucket_only: bool) -> DataFrame:
     return inner.unionByName(boundary)
 
 
+# Sub-buckets per power of two when locating the middle rank (about 4% of
+# the value range per bucket).
+MEDIAN_BUCKETS_PER_OCTAVE = 16
+
+
+def _value_bucket(v: Column) -> Column:
+    """A coarse, order-preserving bucket of ``v`` on a signed log scale."""
+    magnitude = F.floor(F.log2(F.abs(v).cast("double") + 1.0) * MEDIAN_BUCKETS_PER_OCTAVE)
+    return (F.signum(v.cast("double")) * magnitude).cast("long")
+
+
 def exact_median(values: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Interpolated median of ``value`` per ``keys`` by rank selection.
+    """Interpolated median of ``value`` per ``keys`` by two-level rank selection.
 
-    Equal values are counted first (map-side combined), then a running count
-    over the distinct values locates the middle rank(s).
+    Equal values are counted first (map-side combined).  A coarse
+    histogram per group (a few hundred log-scale buckets at most) locates
+    the bucket(s) holding the middle rank(s); only the distinct values of
+    those buckets are then sorted.  A group holding a third of all rows
+    therefore never sorts all of its values in one task.
     """
     keys = list(keys)
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+    counts = (values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_b", _value_bucket(F.col(value))))
+    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(ordered))
-              .withColumn("_m", F.sum("_c").over(whole)))
+    per_bucket = (per_bucket.withColumn("_bcum", F.sum("_bc").over(running))
+                  .withColumn("_m", F.sum("_bc").over(Window.partitionBy(*keys))))
     lo = F.floor((F.col("_m") + 1) / 2)
     hi = F.floor(F.col("_m") / 2) + 1
+    before = F.col("_bcum") - F.col("_bc")
+    chosen = per_bucket.where(((before < lo) & (lo <= F.col("_bcum")))
+                              | ((before < hi) & (hi <= F.col("_bcum")))).select(
+        *keys, "_b", before.alias("_off"), "_m")
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.join(chosen, [*keys, "_b"])
+              .withColumn("_cum", F.col("_off") + F.sum("_c").over(inside)))
     start = F.col("_cum") - F.col("_c")
     v = F.col(value).cast("double")
     return ranked.groupBy(*keys).agg(

@@ -121,3 +121,15 @@ def test_approximate_median_rank_error(spark, sf001):
         middle = (n + 1) / 2
         nearest = min(max(middle, below + 1), max(at_most, below + 1))
         assert abs(nearest - middle) <= 0.01 * n + 0.5
+
+
+@pytest.mark.parametrize("n", [2, 3, 4, 501, 1000])
+def test_median_gap_matches_numpy_on_spread_gaps(spark, n):
+    import numpy as np
+    rng = np.random.default_rng(n)
+    # Gaps from 0 to about 1e9 us, many repeated, so they fall in many log buckets.
+    gaps = np.concatenate([rng.integers(0, 10, n // 3), rng.lognormal(10, 4, n - n // 3)
+                           .astype(np.int64)])[: n - 1]
+    times = np.concatenate([[0], np.cumsum(gaps)])
+    (f,) = _flow(spark, [(int(t), 100, 100, 46) for t in times])
+    assert f.med_inter_times == pytest.approx(float(np.median(gaps)))
