@@ -226,7 +226,10 @@ WHERE total_pkts > 1 AND (set_name, src_ip) IN (SELECT set_name, ip FROM listed)
               "JOIN capture_sets s ON starts_with(a.path, s.root)"),
     flows=_flow_stats(f"set_name, {FLOW_KEY}", "stitched", "ts_us, path, packet_no"))
 
+PACKET_SKIP_COUNTS_SQL = _with("SELECT skip_reason, count(*) AS frames FROM decoded GROUP BY 1")
+
 QUERIES = {
+    "packet_skip_counts": PACKET_SKIP_COUNTS_SQL,
     "training_flow_extraction": TRAINING_FLOW_EXTRACTION_SQL,
     "monitored_hosts": MONITORED_HOSTS_SQL,
     "packet_decode": PACKET_DECODE_SQL,

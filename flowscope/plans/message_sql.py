@@ -26,9 +26,11 @@ SELECT topic_partition, msg_offset,
        CASE WHEN json_extract_string(msg_value, '$.prediction') = 'Botnet' THEN 1 ELSE 0 END
            AS prediction_code
 FROM prediction_messages
-WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
-  AND coalesce(json_extract_string(msg_value, '$.src_ip'), '') <> ''
-  AND json_extract_string(msg_value, '$.prediction') IN ('Benign', 'Botnet')
+WHERE CASE WHEN json_valid(msg_value) THEN
+           json_type(msg_value) = 'OBJECT'
+           AND coalesce(json_extract_string(msg_value, '$.src_ip'), '') <> ''
+           AND coalesce(json_extract_string(msg_value, '$.prediction'), '') IN ('Benign', 'Botnet')
+      ELSE false END
 """
 
 HOSTS = """
@@ -166,7 +168,24 @@ FROM alerts
 QUALIFY rank <= 5
 """, "predictions", "running", "alerts")
 
+PREDICTION_QUARANTINE_SQL = """
+SELECT topic_partition, msg_offset, msg_value,
+       CASE WHEN trim(msg_value) = '' THEN 'empty'
+            WHEN NOT valid THEN 'not_json'
+            WHEN coalesce(src_ip, '') = '' THEN 'missing_src_ip'
+            ELSE 'bad_prediction' END AS reason
+FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT'
+                     ELSE false END AS valid,
+             CASE WHEN json_valid(msg_value) THEN json_extract_string(msg_value, '$.src_ip') END
+                 AS src_ip,
+             CASE WHEN json_valid(msg_value) THEN json_extract_string(msg_value, '$.prediction') END
+                 AS prediction
+      FROM prediction_messages)
+WHERE NOT (valid AND coalesce(src_ip, '') <> '' AND coalesce(prediction, '') IN ('Benign', 'Botnet'))
+"""
+
 QUERIES = {
+    "prediction_quarantine": PREDICTION_QUARANTINE_SQL,
     "prediction_event_decode": PREDICTION_EVENT_DECODE_SQL,
     "host_stats": HOST_STATS_SQL,
     "flow_summary": FLOW_SUMMARY_SQL,
