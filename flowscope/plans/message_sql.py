@@ -9,28 +9,28 @@ DuckDB and compare; they are not used by the Spark jobs themselves.
 # a Benign/Botnet label; flow id rebuilt from the 5-tuple when missing.
 PREDICTIONS = """
 SELECT topic_partition, msg_offset,
-       coalesce(nullif(json_extract_string(msg_value, '$.flow_id'), ''),
-                concat_ws('_', json_extract_string(msg_value, '$.src_ip'),
-                          json_extract_string(msg_value, '$.dst_ip'),
-                          CAST(CAST(json_extract(msg_value, '$.sport') AS INTEGER) AS VARCHAR),
-                          CAST(CAST(json_extract(msg_value, '$.dport') AS INTEGER) AS VARCHAR),
-                          json_extract_string(msg_value, '$.protocol'))) AS flow_id,
-       timezone('UTC', TRY_CAST(json_extract_string(msg_value, '$.timestamp') AS TIMESTAMPTZ))
+       coalesce(nullif(json_extract_string(v, '$.flow_id'), ''),
+                concat_ws('_', json_extract_string(v, '$.src_ip'),
+                          json_extract_string(v, '$.dst_ip'),
+                          CAST(CAST(json_extract(v, '$.sport') AS INTEGER) AS VARCHAR),
+                          CAST(CAST(json_extract(v, '$.dport') AS INTEGER) AS VARCHAR),
+                          json_extract_string(v, '$.protocol'))) AS flow_id,
+       timezone('UTC', TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ))
            AS timestamp,
-       json_extract_string(msg_value, '$.src_ip') AS src_ip,
-       json_extract_string(msg_value, '$.dst_ip') AS dst_ip,
-       CAST(json_extract(msg_value, '$.sport') AS INTEGER) AS sport,
-       CAST(json_extract(msg_value, '$.dport') AS INTEGER) AS dport,
-       json_extract_string(msg_value, '$.protocol') AS protocol,
-       json_extract_string(msg_value, '$.prediction') AS prediction,
-       CASE WHEN json_extract_string(msg_value, '$.prediction') = 'Botnet' THEN 1 ELSE 0 END
+       json_extract_string(v, '$.src_ip') AS src_ip,
+       json_extract_string(v, '$.dst_ip') AS dst_ip,
+       CAST(json_extract(v, '$.sport') AS INTEGER) AS sport,
+       CAST(json_extract(v, '$.dport') AS INTEGER) AS dport,
+       json_extract_string(v, '$.protocol') AS protocol,
+       json_extract_string(v, '$.prediction') AS prediction,
+       CASE WHEN json_extract_string(v, '$.prediction') = 'Botnet' THEN 1 ELSE 0 END
            AS prediction_code
-FROM prediction_messages
-WHERE CASE WHEN json_valid(msg_value) THEN
-           json_type(msg_value) = 'OBJECT'
-           AND coalesce(json_extract_string(msg_value, '$.src_ip'), '') <> ''
-           AND coalesce(json_extract_string(msg_value, '$.prediction'), '') IN ('Benign', 'Botnet')
-      ELSE false END
+FROM (SELECT topic_partition, msg_offset,
+             CASE WHEN json_valid(msg_value) THEN msg_value END AS v
+      FROM prediction_messages)
+WHERE json_type(v) = 'OBJECT'
+  AND coalesce(json_extract_string(v, '$.src_ip'), '') <> ''
+  AND json_extract_string(v, '$.prediction') IN ('Benign', 'Botnet')
 """
 
 HOSTS = """
@@ -171,17 +171,15 @@ QUALIFY rank <= 5
 PREDICTION_QUARANTINE_SQL = """
 SELECT topic_partition, msg_offset, msg_value,
        CASE WHEN trim(msg_value) = '' THEN 'empty'
-            WHEN NOT valid THEN 'not_json'
-            WHEN coalesce(src_ip, '') = '' THEN 'missing_src_ip'
+            WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'not_json'
+            WHEN coalesce(json_extract_string(v, '$.src_ip'), '') = '' THEN 'missing_src_ip'
             ELSE 'bad_prediction' END AS reason
-FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT'
-                     ELSE false END AS valid,
-             CASE WHEN json_valid(msg_value) THEN json_extract_string(msg_value, '$.src_ip') END
-                 AS src_ip,
-             CASE WHEN json_valid(msg_value) THEN json_extract_string(msg_value, '$.prediction') END
-                 AS prediction
+FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS v
       FROM prediction_messages)
-WHERE NOT (valid AND coalesce(src_ip, '') <> '' AND coalesce(prediction, '') IN ('Benign', 'Botnet'))
+WHERE NOT coalesce(json_type(v) = 'OBJECT'
+                   AND coalesce(json_extract_string(v, '$.src_ip'), '') <> ''
+                   AND coalesce(json_extract_string(v, '$.prediction'), '') IN ('Benign', 'Botnet'),
+                   false)
 """
 
 QUERIES = {
