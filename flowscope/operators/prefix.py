@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.session import checkpoint_root
+
 
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = None
@@ -40,6 +42,11 @@ def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Seq
     d = df.withColumn("_bucket", bucket)
     for name, value in {**sums, **maxes}.items():
         d = d.withColumn(f"_v_{name}", value)
+    # The per-bucket windows and the bucket totals both read these rows; one
+    # reliable checkpoint of the exchange keeps the input from being scanned
+    # and parsed once per branch.
+    checkpoint_root(df.sparkSession)
+    d = d.repartition(*partition_by, "_bucket").checkpoint(eager=True)
     inner = (Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name in sums:
