@@ -72,7 +72,8 @@ def running_host_state(predictions: DataFrame, threshold_percent: float = THRESH
     running = running_aggregates(
         predictions, ["src_ip"], order, _time_bucket(F.col("timestamp"), bucket_us),
         sums={"seq": F.lit(1).cast("long"),
-              "botnet_flows": (F.col("prediction") == BOTNET).cast("long")})
+              "botnet_flows": (F.col("prediction") == BOTNET).cast("long")},
+        materialize=True)
     share = percent(F.col("botnet_flows"), F.col("seq"))
     return running.select(
         "src_ip", "seq", "topic_partition", "msg_offset",

@@ -29,12 +29,15 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFram
 
 def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
                        bucket: Column, sums: dict[str, Column] | None = None,
-                       maxes: dict[str, Column] | None = None) -> DataFrame:
+                       maxes: dict[str, Column] | None = None,
+                       materialize: bool = False) -> DataFrame:
     """Add cumulative columns over ``order_by`` within ``partition_by``.
 
     ``sums`` maps an output name to the value whose running sum it holds
     (the current row included); ``maxes`` likewise for running maxima.
     ``bucket`` must never decrease along ``order_by`` inside a partition.
+    With ``materialize`` the input is read once through a checkpoint; leave
+    it off when re-reading the input is cheap (plain Parquet columns).
     """
     sums = sums or {}
     maxes = maxes or {}
@@ -42,11 +45,12 @@ def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Seq
     d = df.withColumn("_bucket", bucket)
     for name, value in {**sums, **maxes}.items():
         d = d.withColumn(f"_v_{name}", value)
-    # The per-bucket windows and the bucket totals both read these rows; one
-    # reliable checkpoint of the exchange keeps the input from being scanned
-    # and parsed once per branch.
-    checkpoint_root(df.sparkSession)
-    d = d.repartition(*partition_by, "_bucket").checkpoint(eager=True)
+    if materialize:
+        # The per-bucket windows and the bucket totals both read these rows;
+        # one reliable checkpoint of the exchange keeps an expensive input
+        # (parsed messages, say) from being rebuilt once per branch.
+        checkpoint_root(df.sparkSession)
+        d = d.repartition(*partition_by, "_bucket").checkpoint(eager=True)
     inner = (Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name in sums:
