@@ -125,10 +125,18 @@ def latest_alert_report(alerts: DataFrame, limit: int = 5) -> DataFrame:
     """Latest alerts with their UTC time of day and a one-decimal share."""
     order = [F.col("timestamp").desc_nulls_last(), F.col("src_ip").asc()]
     return _ranked(alerts, order, limit).select(
-        "rank", F.date_format("timestamp", "HH:mm:ss").alias("time_of_day"), "src_ip",
+        "rank", utc_time_of_day(F.col("timestamp")).alias("time_of_day"), "src_ip",
         F.round("botnet_percentage", 1).alias("botnet_percentage"))
 
 
+def utc_time_of_day(ts: Column) -> Column:
+    """``HH:MM:SS`` of a timestamp in UTC, whatever the session's time zone."""
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    return F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600).cast("int"),
+                           F.floor(F.pmod(seconds, F.lit(3600)) / 60).cast("int"),
+                           F.pmod(seconds, F.lit(60)).cast("int"))
+
+
 def sample_botnet_flows(predictions: DataFrame, limit: int = 5) -> DataFrame:
     """A few example 5-tuples of botnet predictions (which ones is not fixed)."""
     return predictions.where(F.col("prediction") == BOTNET).select(*FIVE_TUPLE).limit(limit)

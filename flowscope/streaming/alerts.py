@@ -31,9 +31,6 @@ STATE_SCHEMA = ("total long, botnet long, alerted boolean, p_ts array<long>, "
                 "p_bot array<boolean>")
 MARKER_SCHEMA = "src_ip string"
 
-INPUT_COLUMNS = ["src_ip", "timestamp", "ts_us", "flow_id", "topic_partition", "msg_offset",
-                 "is_botnet", "end_of_input"]
-
 
 def alert_input(predictions: DataFrame, markers: DataFrame | None = None) -> DataFrame:
     """Predictions (and optional end-of-input markers) in the alert fold's input shape."""
@@ -88,7 +85,8 @@ def _fold(threshold_percent: float):
             share = botnet * 100.0 / total
             if not alerted and share >= threshold_percent:
                 alerted = True
-                alerts.append((pd.Timestamp(int(ts_us), unit="us"), src_ip, BOTNET, share, reason))
+                alerts.append((pd.Timestamp(int(ts_us), unit="us", tz="UTC"), src_ip, BOTNET, share,
+                               reason))
         state.update((int(total), int(botnet), bool(alerted),
                       [int(v) for v in later["ts_us"]], [str(v) for v in later["flow_id"]],
                       [int(v) for v in later["topic_partition"]],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowscope.operators import hosts
 
@@ -95,3 +96,15 @@ def test_unscored_hosts_are_benign(spark):
     out = {r.src_ip: r for r in hosts.host_verdicts(scored, sources).collect()}
     assert out["a"].status == "Botnet" and out["b"].status == "Benign"
     assert out["b"].scored_flows == 0 and out["b"].botnet_percentage == 0.0
+
+
+def test_time_of_day_is_utc_whatever_the_session_zone(spark):
+    from flowscope.operators.reports import utc_time_of_day
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 23, 5, 9),)], "timestamp timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = df.select(utc_time_of_day(F.col("timestamp"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert df.select(utc_time_of_day(F.col("timestamp"))).first()[0] == "23:05:09" == shifted
