@@ -87,3 +87,18 @@ def test_class_balance_shares_sum_to_one(spark, sf0001):
     from flowscope.plans import csv_jobs
     rows = csv_jobs.class_balance(spark, sf0001).agg(F.sum("share"), F.sum("rows")).first()
     assert rows[0] == pytest.approx(1.0)
+
+
+def test_clustering_cost_is_near_the_best_of_ten_seeds(spark, sf0001):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    clustered = model_jobs._clustered(spark, sf0001)
+    cols = [c for c in clustered.columns if c.startswith("scaled_")]
+    pdf = clustered.select("cluster", *cols).toPandas()
+    x = pdf[cols].to_numpy()
+    ours = sum(((x[pdf["cluster"] == c] - x[pdf["cluster"] == c].mean(axis=0)) ** 2).sum()
+               for c in pdf["cluster"].unique())
+    vec = VectorAssembler(inputCols=cols, outputCol="v").transform(clustered.select(*cols))
+    best = min(KMeans(k=10, seed=s, featuresCol="v", maxIter=100, tol=1e-9).fit(vec)
+               .summary.trainingCost for s in range(10))
+    assert ours <= 1.05 * best + 1e-9
