@@ -182,7 +182,47 @@ WHERE NOT coalesce(json_type(v) = 'OBJECT'
                    false)
 """
 
+# Flow events: bare NaN tokens are quoted so the JSON parser accepts them and
+# the value still reads back as NaN; numbers of the features keep their types.
+FLOW_EVENT_DECODE_SQL = """
+SELECT topic_partition, msg_offset,
+       coalesce(nullif(json_extract_string(v, '$.flow_id'), ''),
+                concat_ws('_', json_extract_string(v, '$.src_ip'),
+                          json_extract_string(v, '$.dst_ip'),
+                          CAST(CAST(json_extract(v, '$.sport') AS INTEGER) AS VARCHAR),
+                          CAST(CAST(json_extract(v, '$.dport') AS INTEGER) AS VARCHAR),
+                          json_extract_string(v, '$.protocol'))) AS flow_id,
+       timezone('UTC', TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ))
+           AS timestamp,
+       timezone('UTC', TRY_CAST(json_extract_string(v, '$.pcap_window_start') AS TIMESTAMPTZ))
+           AS pcap_window_start,
+       timezone('UTC', TRY_CAST(json_extract_string(v, '$.pcap_window_end') AS TIMESTAMPTZ))
+           AS pcap_window_end,
+       json_extract_string(v, '$.src_ip') AS src_ip,
+       json_extract_string(v, '$.dst_ip') AS dst_ip,
+       CAST(json_extract(v, '$.sport') AS INTEGER) AS sport,
+       CAST(json_extract(v, '$.dport') AS INTEGER) AS dport,
+       json_extract_string(v, '$.protocol') AS protocol,
+       CAST(json_extract(v, '$.features.total_pkts') AS BIGINT) AS total_pkts,
+       TRY_CAST(json_extract_string(v, '$.features.average_payload') AS DOUBLE)
+           AS average_payload,
+       TRY_CAST(json_extract_string(v, '$.features.var_packet_size') AS DOUBLE)
+           AS var_packet_size
+FROM (SELECT topic_partition, msg_offset,
+             CASE WHEN json_valid(regexp_replace(msg_value, ':\\s*NaN', ': "NaN"', 'g'))
+                  THEN regexp_replace(msg_value, ':\\s*NaN', ': "NaN"', 'g') END AS v
+      FROM flow_messages)
+WHERE json_type(v) = 'OBJECT'
+  AND json_extract_string(v, '$.src_ip') IS NOT NULL
+  AND json_extract_string(v, '$.dst_ip') IS NOT NULL
+  AND json_extract_string(v, '$.protocol') IS NOT NULL
+  AND json_extract(v, '$.sport') IS NOT NULL AND json_extract_string(v, '$.sport') IS NOT NULL
+  AND json_extract(v, '$.dport') IS NOT NULL AND json_extract_string(v, '$.dport') IS NOT NULL
+  AND json_type(v, '$.features') = 'OBJECT'
+"""
+
 QUERIES = {
+    "flow_event_decode": FLOW_EVENT_DECODE_SQL,
     "prediction_quarantine": PREDICTION_QUARANTINE_SQL,
     "prediction_event_decode": PREDICTION_EVENT_DECODE_SQL,
     "host_stats": HOST_STATS_SQL,
