@@ -133,3 +133,28 @@ def test_median_gap_matches_numpy_on_spread_gaps(spark, n):
     times = np.concatenate([[0], np.cumsum(gaps)])
     (f,) = _flow(spark, [(int(t), 100, 100, 46) for t in times])
     assert f.med_inter_times == pytest.approx(float(np.median(gaps)))
+
+
+def test_flow_events_decode_back_to_the_windowed_flows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from flowscope.operators.flows import windowed_flow_features
+    from flowscope.schemas import FLOW_COLUMNS
+    from flowscope.sources import messages, tables
+
+    flows = windowed_flow_features(tables.frames(spark, sf001)).checkpoint(eager=True)
+    encoded = messages.encode_flow_events(flows)
+    log = encoded.select(F.lit(0).alias("topic_partition"),
+                         F.monotonically_increasing_id().alias("msg_offset"), "msg_key",
+                         "msg_value", F.current_timestamp().alias("broker_ts"))
+    decoded = messages.decode_flow_events(log)
+    assert messages.quarantine_flow_events(log).count() == 0
+    back = decoded.select(F.col("pcap_window_start").alias("window_start"),
+                          F.col("pcap_window_end").alias("window_end"),
+                          *[F.col(f"features.{c}").alias(c) for c in FLOW_COLUMNS])
+    original = flows.select("window_start", "window_end", *FLOW_COLUMNS)
+    assert sorted(back.collect()) == sorted(original.collect())
+    ids = decoded.select((F.col("flow_id") == F.concat_ws(
+        "_", "src_ip", "dst_ip", F.col("sport").cast("string"), F.col("dport").cast("string"),
+        "protocol")).alias("ok")).where(~F.col("ok")).count()
+    assert ids == 0
