@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import (byte_bpe, decontamination, language_model, near_duplicates)
+from flowscope.llm import (byte_bpe, decontamination, language_model, near_duplicates, fingerprints,
+                           licenses, secret_scan, toxicity)
 from flowscope.sources.tables import load
 
 
@@ -41,3 +42,30 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, keys and tokens in every document."""
+    base = F.filter("secrets", lambda s: s.kind.isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return secret_scan.find_secrets(load(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secret_scan.span_list(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and compare them."""
+    return fingerprints.edited_text_fingerprints(load(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which documents carry a licence notice, and of which licence."""
+    return licenses.find_licenses(load(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for low quality and toxicity, with models trained on the labelled ones."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.train_on_labels(docs, load(spark, data_dir, "labels")))
+    return scored.select("doc_id", (F.col("p_toxic") >= toxicity.THRESHOLD).alias("toxic"), "p_toxic", "p_low_quality")

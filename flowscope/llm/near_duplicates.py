@@ -6,8 +6,9 @@ agree on a band of minima meet in a bucket; the signatures of a pair and then
 its full sets decide whether it is a link; links form components.
 
 Large groups do not turn into all their pairs.  Exact copies are one
-representative.  Each bucket first compares its members with its smallest one
-only.  What that leaves in different components is then compared member by
+representative.  Each bucket first compares its members with its most central
+one only: the one that meets most others over all buckets, which among edited
+copies is the text they were made from.  What that leaves in different components is then compared member by
 member, except with members of the same component, where a further link would
 change nothing.
 """
@@ -123,13 +124,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, pe
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several representatives: (bucket, rep, least, n)."""
+    """Members of the buckets that hold several representatives: (bucket, rep, n, centre)."""
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))))
     buckets = sets.select("rep", F.explode(band).alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("rep").alias("least"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1"))
-    return stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "bucket-members")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "bucket-members")
+    met = members.groupBy("rep").agg(F.sum("n").alias("met"))
+    centres = (members.join(met, "rep").groupBy("bucket")
+               .agg(F.max(F.struct("met", -F.col("rep"))).getField("col2").alias("centre"))
+               .select("bucket", (-F.col("centre")).alias("centre")))
+    return stored(members.join(centres, "bucket"), "bucket-centres")
 
 
 def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -138,8 +143,8 @@ def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
     Every such pair has an end outside the bucket's largest component, so
     only those ends are joined with the bucket.
     """
-    # The smallest member has been compared with all others.
-    labelled = (members.where("n > 2 and rep <> least")
+    # The central member has been compared with all others.
+    labelled = (members.where("n > 2 and rep <> centre")
                 .join(components, F.col("rep") == F.col("vertex"), "left")
                 .select("bucket", "rep", F.coalesce("component", "rep").alias("label")))
     main = (labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
@@ -176,7 +181,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     copies = (signed.where("n_shingles > 0 and doc_id is not null").join(sets.select("set_key", "rep"), "set_key")
               .where("doc_id <> rep").select(F.col("doc_id").alias("u"), F.col("rep").alias("v")))
-    links = _confirmed(members.where("rep > least").select(F.col("rep").alias("u"), F.col("least").alias("v")),
+    links = _confirmed(members.where("rep <> centre").select(F.greatest("rep", "centre").alias("u"),
+                                                             F.least("rep", "centre").alias("v")),
                        sets, docs, shingle_words, percent)
     more = _confirmed(_open_pairs(members, connected_components(links)), sets, docs, shingle_words, percent)
     components = connected_components(links.union(more).union(copies))

@@ -17,6 +17,9 @@ BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C13          # odd, so every power has an inverse modulo 2**64
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Separators where punctuation and digits do not belong to words either.
+NOT_A_LETTER = np.ones(256, dtype=bool)
+NOT_A_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 
 _CODES = np.random.Generator(np.random.PCG64(20240229)).integers(
     0, 1 << 64, size=256, dtype=np.uint64) | np.uint64(1)
@@ -67,28 +70,31 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def _block_end(data: np.ndarray, bounds: np.ndarray, start: int) -> int:
+def _block_end(data: np.ndarray, bounds: np.ndarray, start: int, space: np.ndarray) -> int:
     """A position at least a block further on (or the end) that cuts no word."""
     at = start + BLOCK_BYTES
     if at >= len(data):
         return len(data)
     stop = int(bounds[np.searchsorted(bounds, at)])
     while at < stop:
-        spaces = np.flatnonzero(SPACE[data[at:min(at + 4096, stop)]])
+        spaces = np.flatnonzero(space[data[at:min(at + 4096, stop)]])
         if len(spaces):
             return at + int(spaces[0])
         at += 4096
     return stop
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All word hashes of the column in order, and each text's first word (n + 1 bounds)."""
+def hash_words(column: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """All word hashes of the column in order, and each text's first word (n + 1 bounds).
+
+    ``space`` tells for each byte whether it separates words.
+    """
     data, bounds = text_buffer(column)
     hashes, starts, at = [], [], 0
     while at < len(data):
-        end = _block_end(data, bounds, at)
+        end = _block_end(data, bounds, at, space)
         block = data[at:end]
-        word = ~SPACE[block]
+        word = ~space[block]
         before = np.zeros(len(block) + 1, dtype=bool)
         before[1:] = word
         cuts = bounds[np.searchsorted(bounds, at):np.searchsorted(bounds, end, "right")] - at
