@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import (byte_bpe, decontamination, language_model, near_duplicates, fingerprints,
-                           licenses, secret_scan, toxicity)
+from flowscope.llm import (byte_bpe, decontamination, fingerprints, language_model, licenses,
+                           near_duplicates, repeated_passages, secret_scan, toxicity)
 from flowscope.sources.tables import load
 
 
@@ -69,3 +69,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score(docs, toxicity.train_on_labels(docs, load(spark, data_dir, "labels")))
     return scored.select("doc_id", (F.col("p_toxic") >= toxicity.THRESHOLD).alias("toxic"), "p_toxic", "p_low_quality")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes or more that occur more than once in the documents."""
+    return repeated_passages.remove_repeated(load(spark, data_dir, "documents")).drop("kept")

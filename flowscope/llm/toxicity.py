@@ -19,10 +19,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowscope.llm.word_hashes import NOT_A_LETTER, hash_words, slices
 
-FEATURE_BITS, FOLDS, STEPS = 18, 3, 120
-# At most about so many labelled documents train the models; a word needs so many of them to count.
-TRAINING_DOCUMENTS, LEAST_DOCUMENTS = 12_000, 5
-THRESHOLD = 0.5
+FEATURE_BITS, FOLDS, STEPS = 18, 3, 80
+# At most about so many labelled documents train the models.
+TRAINING_DOCUMENTS = 12_000
+# A word counts if it is in so many of them, and its share of labelled ones is so far from the mean.
+LEAST_DOCUMENTS, LEAST_DEVIATIONS = 5, 5.0
+THRESHOLD = 0.35
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,25 @@ def _predict(model: tuple[np.ndarray, np.ndarray], texts: Texts, earlier: list[n
 
 
 def _fit(texts: Texts, earlier: list[np.ndarray], label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression by full-batch Adam steps with a small ridge penalty."""
+    """Logistic regression over the words whose texts have the label unusually often or rarely.
+
+    Full-batch Adam steps with a small ridge penalty.
+    """
     size, dense = 1 << FEATURE_BITS, _dense(texts, earlier)
-    used = np.bincount(texts.features, minlength=size) >= LEAST_DOCUMENTS
-    per_text, n = np.diff(texts.first), max(len(label), 1)
+    n, share = max(len(label), 1), min(max(label.mean(), 1e-9), 1 - 1e-9) if len(label) else 0.5
+    per_text = np.diff(texts.first)
+    seen = np.bincount(texts.features, minlength=size)
+    marked = np.bincount(texts.features, np.repeat(label, per_text), size)
+    used = (seen >= LEAST_DOCUMENTS) & (np.abs(marked - seen * share)
+                                        >= LEAST_DEVIATIONS * np.sqrt(seen * share * (1 - share)))
+    keep = used[texts.features]
+    texts = Texts(texts.features[keep], np.concatenate([[0], np.cumsum(keep)])[texts.first])
+    per_text = np.diff(texts.first)
     weights = np.zeros(size + dense.shape[1])
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         error = (_predict((weights[:size], weights[size:]), texts, earlier) - label) / n
-        slope = np.concatenate([np.bincount(texts.features, np.repeat(error, per_text), size) * used, error @ dense])
+        slope = np.concatenate([np.bincount(texts.features, np.repeat(error, per_text), size), error @ dense])
         slope += 1e-4 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-5)
