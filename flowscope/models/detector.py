@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from flowscope.models.features import fit_protocol_encoder
 from flowscope.schemas import MODEL_COLUMNS
 from flowscope.session import checkpoint_root, local_path
+from flowscope.streaming.store import exists
 
 NUMERIC_FEATURES = [c for c in MODEL_COLUMNS if c != "protocol_code"]
 
@@ -139,10 +140,10 @@ def model_folder(spark: SparkSession, source_path: str, **params) -> str:
 def load_or_fit(spark: SparkSession, source_path: str, training: DataFrame, **params) -> PipelineModel:
     """Load the detector saved for this input and parameters, fitting it once if absent."""
     folder = model_folder(spark, source_path, **params)
-    try:
+    done = f"{folder}-saved"   # written last, so half a model is never loaded
+    if exists(spark, done):
         return load(folder)
-    except Exception:  # not saved yet: fit once and save
-        pass
     model = fit_detector(training, **params)
     save(model, folder)
+    spark.createDataFrame([("saved",)], "value string").write.mode("overwrite").text(done)
     return load(folder)

@@ -56,7 +56,7 @@ def flow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                          "prediction_code")
 
 
-def benign_fallback_scoring(spark: SparkSession, data_dir: str, enabled: bool = True) -> DataFrame:
+def benign_fallback_scoring(spark: SparkSession, data_dir: str, enabled: bool = False) -> DataFrame:
     """Opt-in: with no classifier every eligible capture flow is ``Benign``."""
     if not enabled:
         raise detector.MissingClassifierError("no classifier and the benign fallback is off")

@@ -22,12 +22,10 @@ PREDICTION_STRUCT = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("src_ip", T.StringType()),
     T.StructField("dst_ip", T.StringType()),
-    T.StructField("sport", T.IntegerType()),
-    T.StructField("dport", T.IntegerType()),
+    T.StructField("sport", T.StringType()),
+    T.StructField("dport", T.StringType()),
     T.StructField("protocol", T.StringType()),
     T.StructField("prediction", T.StringType()),
-    T.StructField("prediction_code", T.IntegerType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 FLOW_EVENT_STRUCT = T.StructType([
@@ -59,16 +57,33 @@ def _timestamp(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def decode_predictions(messages: DataFrame) -> DataFrame:
+def _prediction_event() -> Column:
+    """The message as an event with ports as integers; null unless it is one JSON object.
+
+    Inside brackets, text after the object makes the array malformed or longer.
+    """
+    found = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")),
+                        T.ArrayType(PREDICTION_STRUCT), {"allowNonNumericNumbers": "true"})
+    event = F.get(found, F.lit(0))
+    for port in ("sport", "dport"):
+        event = event.withField(port, event[port].try_cast("double").try_cast("int"))
+    return F.when(F.ltrim(F.col("msg_value")).startswith("{") & (F.size(found) == 1), event)
+
+
+def _has_label(any_label: bool) -> Column:
+    label = F.col("e.prediction")
+    return F.coalesce(label != "" if any_label else label.isin("Benign", "Botnet"), F.lit(False))
+
+
+def decode_predictions(messages: DataFrame, any_label: bool = False) -> DataFrame:
     """Typed prediction events; messages without a source or a valid label are dropped.
 
-    The label name decides the code (``Botnet`` 1, ``Benign`` 0), whatever
-    code the message carries.  Replayed messages stay as separate rows.
+    Valid labels are ``Benign`` and ``Botnet``, or all that are not empty with
+    ``any_label``.  The label name decides the code (``Botnet`` 1, others 0),
+    whatever code the message carries.  Replayed messages stay as separate rows.
     """
-    ev = F.from_json(F.col("msg_value"), PREDICTION_STRUCT, JSON_OPTIONS)
-    parsed = messages.select("topic_partition", "msg_offset", "broker_ts", ev.alias("e"))
-    ok = (F.col("e.src_ip").isNotNull() & (F.col("e.src_ip") != "")
-          & F.col("e.prediction").isin("Benign", "Botnet") & F.col("e._corrupt").isNull())
+    parsed = messages.select("topic_partition", "msg_offset", "broker_ts", _prediction_event().alias("e"))
+    ok = F.col("e.src_ip").isNotNull() & (F.col("e.src_ip") != "") & _has_label(any_label)
     return parsed.where(ok).select(
         "topic_partition", "msg_offset", _event_id("e").alias("flow_id"),
         _timestamp(F.col("e.timestamp")).alias("timestamp"),
@@ -77,15 +92,13 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
         F.when(F.col("e.prediction") == "Botnet", 1).otherwise(0).alias("prediction_code"))
 
 
-def quarantine_predictions(messages: DataFrame) -> DataFrame:
+def quarantine_predictions(messages: DataFrame, any_label: bool = False) -> DataFrame:
     """Prediction messages that do not decode, with the reason."""
-    ev = F.from_json(F.col("msg_value"), PREDICTION_STRUCT, JSON_OPTIONS)
-    p = messages.select("topic_partition", "msg_offset", "msg_value", ev.alias("e"))
+    p = messages.select("topic_partition", "msg_offset", "msg_value", _prediction_event().alias("e"))
     reason = (F.when(F.col("msg_value").isNull() | (F.trim(F.col("msg_value")) == ""), "empty")
-              .when(F.col("e").isNull() | F.col("e._corrupt").isNotNull(), "not_json")
+              .when(F.col("e").isNull(), "not_json")
               .when(F.col("e.src_ip").isNull() | (F.col("e.src_ip") == ""), "missing_src_ip")
-              .when(~F.coalesce(F.col("e.prediction").isin("Benign", "Botnet"), F.lit(False)),
-                    "bad_prediction"))
+              .when(~_has_label(any_label), "bad_prediction"))
     return (p.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("topic_partition", "msg_offset", "msg_value", "reason"))
 
