@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.llm.storage import stored
+
 BIN_BITS, CODE_BITS, SHINGLE_WORDS = 7, 4, 5
 BINS = 1 << BIN_BITS
 # Texts of one bucket of neighbouring ids are sorted together.
@@ -83,9 +85,10 @@ def with_next(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> Dat
     rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / width), F.lit(-1)))
     firsts = (rows.groupBy("bucket").agg(F.max("doc_id").alias("doc_id")))
     by_bucket = Window.orderBy(F.desc("bucket"))
-    follows = firsts.select("doc_id", F.col("bucket").alias("first_bucket"), F.lag("bucket").over(by_bucket).alias("into"),
+    # Written, so that its measured size decides how it meets the texts.
+    follows = stored(firsts.select("doc_id", F.col("bucket").alias("first_bucket"), F.lag("bucket").over(by_bucket).alias("into"),
                             F.max("bucket").over(Window.partitionBy()).alias("top"), F.min("bucket").over(
-                                Window.partitionBy()).alias("bottom"))
+                                Window.partitionBy()).alias("bottom")), "bucket-order")
     heads = (rows.join(follows.withColumnRenamed("doc_id", "first_id"),
                        (F.col("bucket") == F.col("first_bucket")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
              .groupBy(F.coalesce("into", "bottom").alias("into"))
