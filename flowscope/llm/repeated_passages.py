@@ -1,10 +1,12 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 Two equal strings of ``length`` bytes have the same smallest hash among their
-inner strings of half that length.  Counting these smallest hashes, a few per
-hundred bytes, leaves the stretches that can repeat at all; only there the full
-strings are counted, by 64-bit hashes.  Every count is a grouped sum, so a
-passage that a third of all documents share is added up before it is shuffled.
+inner strings of half that length.  Neighbouring strings that share this hash
+form a stretch, so a text has a few stretches per hundred bytes.  A stretch
+that occurs twice repeats with all its strings.  Single strings are compared
+only where different stretches share a smallest hash, which is at the ends of
+repeated passages.  Every count is a grouped sum, so a passage that a third of
+all documents share is added up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -21,12 +23,6 @@ from flowscope.llm.storage import stored
 from flowscope.llm.word_hashes import prefix_hashes, slices, span_hashes, text_buffer
 
 
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all strings of ``length`` bytes, by start."""
-    start = np.arange(max(len(data) - length + 1, 0))
-    return span_hashes(prefix_hashes(data), start, start + length).view(np.int64) if len(start) else start
-
-
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each run of ``width`` values, from running minima of fixed blocks."""
     n = len(values) - width + 1
@@ -36,11 +32,36 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1:width - 1 + n])
 
 
-def _smallest(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of half-length strings, and for each full string the smallest one inside."""
-    half = length // 2
-    inner = _hashes(data, half)
-    return inner, _sliding_min(inner, length - half + 1)
+class Stretches:
+    """The strings of one text, in stretches of starts that share their smallest inner hash.
+
+    ``least`` is that hash and ``places`` how often the text has it; ``whole``
+    is the hash of all bytes that the strings of the stretch cover.
+    """
+
+    def __init__(self, data: np.ndarray, length: int):
+        self.length, self.prefix = length, prefix_hashes(data)
+        half = length // 2
+        start = np.arange(len(data) - half + 1)
+        inner = span_hashes(self.prefix, start, start + half).view(np.int64)
+        least = _sliding_min(inner, length - half + 1)
+        self.first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        self.end = np.append(self.first[1:], len(least))
+        self.least = least[self.first]
+        self.whole = span_hashes(self.prefix, self.first, self.end - 1 + length).view(np.int64)
+        values, counts = np.unique(inner[np.isin(inner, self.least)], return_counts=True)
+        self.places = counts[np.searchsorted(values, self.least)]
+
+    def starts(self, chosen: np.ndarray) -> np.ndarray:
+        """All starts of the chosen stretches."""
+        edge = np.zeros(self.end[-1] + 1, dtype=np.int64)
+        edge[self.first[chosen]] += 1
+        edge[self.end[chosen]] -= 1
+        return np.flatnonzero(np.cumsum(edge)[:-1])
+
+    def strings(self, start: np.ndarray) -> np.ndarray:
+        """Hashes of the full strings at these starts."""
+        return span_hashes(self.prefix, start, start + self.length).view(np.int64)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
@@ -51,31 +72,31 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 yield part, k, data[lo:hi]
 
 
-def _rows(row: list[int], hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    sizes = [len(h) for h in hashes]
-    return pa.record_batch([pa.array(np.repeat(np.array(row, np.int64), sizes)),
-                            pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])),
-                            pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))], names=["row", "hash", "n"])
-
-
-def _anchors(length: int):
+def _stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, k, data in _texts(batches):
             if len(data) >= length:
-                inner, least = _smallest(data, length)
-                found = np.unique(inner[np.isin(inner, np.unique(least))], return_counts=True)
-                yield _rows([part.column("row")[k].as_py()], [found[0]], [found[1]])
+                text = Stretches(data, length)
+                whole, at, n = np.unique(text.whole, return_index=True, return_counts=True)
+                row = np.full(len(whole), part.column("row")[k].as_py(), dtype=np.int64)
+                yield pa.record_batch([row, text.least[at], whole, n, text.places[at]],
+                                      names=["row", "least", "whole", "n", "places"])
     return run
 
 
 def _strings(length: int):
+    """Count the strings of the stretches in ``once``; those in ``often`` are known to repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, k, data in _texts(batches):
-            if len(data) >= length:
-                shared = part.column("hashes")[k].values.to_numpy()
-                full = _hashes(data, length)[np.isin(_smallest(data, length)[1], shared)]
-                found = np.unique(full, return_counts=True)
-                yield _rows([part.column("row")[k].as_py()], [found[0]], [found[1]])
+            text = Stretches(data, length)
+            once, often = (text.strings(text.starts(np.isin(text.whole, part.column(c)[k].values.to_numpy())))
+                           for c in ("once", "often"))
+            once, n = np.unique(once, return_counts=True)
+            often = np.unique(often)
+            row = pa.array(np.full(len(once), part.column("row")[k].as_py(), dtype=np.int64))
+            yield pa.record_batch([row, once, n], names=["row", "hash", "n"])
+            yield pa.record_batch([pa.nulls(len(often), pa.int64()), often, np.full(len(often), 2)],
+                                  names=["row", "hash", "n"])
     return run
 
 
@@ -85,7 +106,10 @@ def _cut(length: int):
             edge = np.zeros(len(data) + 1, dtype=np.int64)
             again = part.column("hashes")[k]
             if again.is_valid and len(data) >= length:
-                start = np.flatnonzero(np.isin(_hashes(data, length), again.values.to_numpy()))
+                text, again = Stretches(data, length), again.values.to_numpy()
+                whole = np.isin(text.whole, again)
+                start = text.starts(~whole)
+                start = np.append(text.starts(whole), start[np.isin(text.strings(start), again)])
                 edge[start] += 1
                 edge[start + length] -= 1
             covered = np.cumsum(edge)[:-1] > 0
@@ -97,12 +121,6 @@ def _cut(length: int):
     return run
 
 
-def _repeated(found: DataFrame) -> DataFrame:
-    """For each text the hashes it has that occur at two places or more."""
-    again = found.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
-    return found.join(again, "hash", "left_semi").groupBy("row").agg(F.collect_set("hash").alias("hashes"))
-
-
 def remove_repeated(documents: DataFrame, length: int = 200) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -113,11 +131,27 @@ def remove_repeated(documents: DataFrame, length: int = 200) -> DataFrame:
     ``kept_sha256`` and ``kept``, the bytes that stay.
     """
     docs = documents.selectExpr("cast(doc_id as long) as doc_id", "text", "xxhash64(doc_id, text) as row")
-    columns = "row long, hash long, n long"
-    anchors = stored(docs.select("row", "text").mapInArrow(_anchors(length), columns), "anchors")
-    places = stored(_repeated(anchors), "anchor-places")
-    strings = stored(docs.join(places, "row").select("row", "text", "hashes").mapInArrow(_strings(length), columns),
-                     "repeated-strings")
-    return (docs.join(_repeated(strings), "row", "left").select("doc_id", "text", "hashes")
+    found = stored(docs.select("row", "text").mapInArrow(
+        _stretches(length), "row long, least long, whole long, n long, places long"), "stretches")
+    # Equal strings lie in stretches with the same smallest hash, at different places.
+    meeting = (found.groupBy("least")
+               .agg(F.sum("places").alias("places"),
+                    ((F.min("whole") != F.max("whole")) | (F.sum("n") == 1)).alias("differ"))
+               .where("places > 1").select("least", "differ"))
+    shared = stored(found.join(meeting, "least").select("row", "whole", "n", "differ"), "shared-stretches")
+    wholes = stored(shared.groupBy("whole").agg(F.sum("n").alias("n"), F.min("row").alias("row"),
+                                                F.first("differ").alias("differ")), "distinct-stretches")
+    # Where stretches differ, their strings are compared, each stretch in one text that has it.
+    compared = (wholes.where("differ").groupBy("row")
+                .agg(F.collect_list(F.when(F.col("n") == 1, F.col("whole"))).alias("once"),
+                     F.collect_list(F.when(F.col("n") > 1, F.col("whole"))).alias("often")))
+    strings = stored(docs.join(compared, "row").select("row", "text", "once", "often")
+                     .mapInArrow(_strings(length), "row long, hash long, n long"), "compared-strings")
+    again = (strings.groupBy("hash").agg(F.sum("n").alias("n"), F.count("row").alias("rows"))
+             .where("n > 1 and rows > 0").select("hash"))
+    repeated = (strings.where("row is not null").join(again, "hash", "left_semi").select("row", "hash")
+                .union(shared.join(wholes.where("n > 1").select("whole"), "whole", "left_semi").select("row", "whole"))
+                .groupBy("row").agg(F.collect_list("hash").alias("hashes")))
+    return (docs.join(repeated, "row", "left").select("doc_id", "text", "hashes")
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                       "kept binary"))
