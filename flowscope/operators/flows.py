@@ -207,6 +207,12 @@ def flow_features(frames: DataFrame, small_limit: int = SMALL_PACKET_LIMIT) -> D
     return flow_statistics(packets, ["capture_id", *FLOW_KEY], small_limit=small_limit)
 
 
+def eligible_flows(frames: DataFrame, min_sport: int = 1000, min_packets: int = 2) -> DataFrame:
+    """The :func:`eligible` flows of whole captures; other ports' packets are dropped before grouping."""
+    packets = accepted_packets(frames).where(F.col("sport") > min_sport)
+    return eligible(flow_statistics(packets, ["capture_id", *FLOW_KEY]), min_sport, min_packets)
+
+
 def window_index(ts_us: Column, start_us: Column, width_us: int = WINDOW_US) -> Column:
     """0-based index of the half-open window of ``width_us`` anchored at ``start_us``."""
     return F.floor((ts_us - start_us) / F.lit(width_us)).cast("long")
@@ -232,11 +238,6 @@ def windowed_flow_features(frames: DataFrame, width_us: int = WINDOW_US,
                     *FLOW_KEY, *FLOW_STATISTICS))
 
 
-def min_packet_flows(flows: DataFrame, min_packets: int = 2) -> DataFrame:
-    """Flows with at least ``min_packets`` packets."""
-    return flows.where(F.col("total_pkts") >= min_packets)
-
-
 def eligible(flows: DataFrame, min_sport: int = 1000, min_packets: int = 2) -> DataFrame:
     """Flows the detector scores: ``sport > 1000 AND total_pkts > 2`` (both strict)."""
     return flows.where((F.col("sport") > min_sport) & (F.col("total_pkts") > min_packets))

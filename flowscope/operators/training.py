@@ -29,14 +29,14 @@ def extract_training_flows(frames: DataFrame, sets: DataFrame, listed_hosts: Dat
                            min_packets: int = 2) -> DataFrame:
     """Flows of listed hosts per set with the 25 statistics and the set's label.
 
-    The host filter is a semi join on (set, address); the listed hosts come
+    The host filter is a semi join on (set, address) before packets are grouped; the listed hosts come
     from the address lists, so Spark picks a broadcast only when the
     measured size allows it.
     """
-    packets = set_of_path(accepted_packets(frames, keep=("path",)), sets)
+    hosts = listed_hosts.select("set_name", F.col("ip").alias("src_ip"))
+    packets = (set_of_path(accepted_packets(frames, keep=("path",)), sets)
+               .join(hosts, ["set_name", "src_ip"], "left_semi"))
     keys = ["set_name", *FLOW_KEY]
     stats = flow_statistics(packets, keys, order=STITCH_ORDER)
-    hosts = listed_hosts.select("set_name", F.col("ip").alias("src_ip"))
-    kept = (stats.where(F.col("total_pkts") >= min_packets)
-            .join(hosts, ["set_name", "src_ip"], "left_semi"))
+    kept = stats.where(F.col("total_pkts") >= min_packets)
     return kept.select(*keys, *FLOW_STATISTICS, set_label(F.col("set_name")).alias("label"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import captures, decode, flows, hosts
+from flowscope.operators import captures, decode, flows, hosts, monitoring
 from flowscope.sources import catalog, tables
 
 
@@ -31,7 +31,7 @@ def windowed_flow_features(spark: SparkSession, data_dir: str, width_us: int = f
 
 def eligible_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input rows of capture flows (sport > 1000, more than two packets)."""
-    return flows.eligible_flow_features(flows.flow_features(tables.frames(spark, data_dir)))
+    return flows.eligible_flow_features(flows.eligible_flows(tables.frames(spark, data_dir)))
 
 
 def approx_flow_medians(spark: SparkSession, data_dir: str,
@@ -88,6 +88,18 @@ def monitored_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
                                    tables.load(spark, data_dir, "capture_sets"))
 
 
+def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture and source, how many destinations it probed and the share without payload."""
+    return monitoring.scan_sources(tables.frames(spark, data_dir))
+
+
+def monitored_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's listed hosts with the flows they sent, to check the address lists."""
+    return monitoring.monitored_flow_counts(tables.frames(spark, data_dir),
+                                            tables.load(spark, data_dir, "capture_sets"),
+                                            monitored_hosts(spark, data_dir))
+
+
 def rule_host_verdicts(spark: SparkSession, data_dir: str,
                        threshold_percent: float = hosts.THRESHOLD_PERCENT) -> DataFrame:
     """Per source host, Botnet or Benign under the fixed stand-in rule."""

@@ -228,7 +228,30 @@ WHERE total_pkts > 1 AND (set_name, src_ip) IN (SELECT set_name, ip FROM listed)
 
 PACKET_SKIP_COUNTS_SQL = _with("SELECT skip_reason, count(*) AS frames FROM decoded GROUP BY 1")
 
+SCAN_SOURCES_SQL = _with("""
+SELECT capture_id, src_ip, count(*) AS destinations,
+       count(*) FILTER (WHERE payload = 0) AS payload_free_destinations,
+       count(*) FILTER (WHERE payload = 0) / count(*) AS payload_free_share
+FROM (SELECT capture_id, src_ip, dst_ip, dport, max(payload_len) AS payload
+      FROM accepted GROUP BY ALL)
+GROUP BY ALL
+""")
+
+MONITORED_FLOW_COUNTS_SQL = _with(f"""
+SELECT set_id, set_name, ip, flows, packets,
+       count(*) FILTER (WHERE packets > 0) OVER (PARTITION BY set_id) AS hosts_with_traffic,
+       count(*) FILTER (WHERE packets = 0) OVER (PARTITION BY set_id) AS hosts_without_traffic
+FROM (SELECT s.set_id, l.set_name, l.ip, count(a.src_ip) AS packets,
+             count(DISTINCT CASE WHEN a.src_ip IS NOT NULL
+                                 THEN concat_ws('|', dst_ip, sport, dport, protocol) END) AS flows
+      FROM listed l JOIN capture_sets s ON s.name = l.set_name
+      LEFT JOIN accepted a ON a.src_ip = l.ip AND starts_with(a.path, s.root)
+      GROUP BY ALL)
+""", listed=f"SELECT * FROM ({MONITORED_HOSTS_SQL})")
+
 QUERIES = {
+    "scan_sources": SCAN_SOURCES_SQL,
+    "monitored_flow_counts": MONITORED_FLOW_COUNTS_SQL,
     "packet_skip_counts": PACKET_SKIP_COUNTS_SQL,
     "training_flow_extraction": TRAINING_FLOW_EXTRACTION_SQL,
     "monitored_hosts": MONITORED_HOSTS_SQL,

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.models import detector, evaluation, exploration, features
-from flowscope.operators import flows, hosts
+from flowscope.operators import captures, flows, hosts, monitoring
+from flowscope.operators.decode import accepted_packets
 from flowscope.schemas import FLOW_KEY, FLOW_STATISTICS, MODEL_COLUMNS, MODEL_STATISTICS
 from flowscope.session import work_folder
-from flowscope.sources import flow_csv, sinks, tables
+from flowscope.sources import catalog, flow_csv, sinks, tables
 
 CORRELATION_COLUMNS = ["sport", "dport", *FLOW_STATISTICS]
 FLOW_KEYS = ["capture_id", *FLOW_KEY]
@@ -35,7 +36,7 @@ def score_capture_flows(spark: SparkSession, data_dir: str, model=None) -> DataF
     """
     frames = tables.frames(spark, data_dir)
     model = model or detector_for(spark, data_dir)
-    e = flows.eligible(flows.flow_features(frames)).where(~F.isnan("var_packet_size"))
+    e = flows.eligible_flows(frames).where(~F.isnan("var_packet_size"))
     model_in = e.select(
         "capture_id", "src_ip", "dst_ip", F.col("sport").alias("key_sport"),
         F.col("dport").alias("key_dport"), "protocol",
@@ -60,7 +61,8 @@ def benign_fallback_scoring(spark: SparkSession, data_dir: str, enabled: bool =
     """Opt-in: with no classifier every eligible capture flow is ``Benign``."""
     if not enabled:
         raise detector.MissingClassifierError("no classifier and the benign fallback is off")
-    e = flows.eligible(flows.flow_features(tables.frames(spark, data_dir)))
+    packets = accepted_packets(tables.frames(spark, data_dir))
+    e = flows.eligible(packets.groupBy(*FLOW_KEYS).agg(F.count(F.lit(1)).alias("total_pkts")))
     return detector.score_benign_fallback(e, FLOW_KEYS)
 
 
@@ -230,6 +232,29 @@ def detector_evaluation(spark: SparkSession, data_dir: str, trees: int = 300,
     return evaluation.classification_report(scored)
 
 
+def train_test_confusion(spark: SparkSession, data_dir: str, trees: int = 300,
+                         seed: int = 42, test: float = 0.2) -> DataFrame:
+    """Confusion counts and accuracy on the training and the test side, to see overfitting."""
+    rows = features.with_split(training_rows(spark, data_dir), test, seed)
+    model = detector.fit_detector(rows.where(~F.col("is_test")), trees=trees, seed=seed)
+    return evaluation.confusion_by_side(detector.score(rows, model))
+
+
+def training_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how many eligible capture flows lie outside the training range."""
+    return evaluation.range_check(training_rows(spark, data_dir),
+                                  flows.eligible_flows(tables.frames(spark, data_dir)))
+
+
+def host_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture set, the detector's host verdicts against the listed infected hosts."""
+    sets = tables.load(spark, data_dir, "capture_sets")
+    return monitoring.host_detection_accuracy(
+        tables.frames(spark, data_dir), sets,
+        catalog.monitored_hosts(tables.load(spark, data_dir, "address_lists"), sets),
+        score_capture_flows(spark, data_dir))
+
+
 def scored_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Scored capture flows as exported CSV rows (written with a header)."""
     scored = score_capture_flows(spark, data_dir)
@@ -264,7 +289,7 @@ def offline_detection(spark: SparkSession, data_dir: str, out_dir: str | None =
     frames = tables.frames(spark, data_dir)
     scored = score_capture_flows(spark, data_dir)
     sinks.write_scored_csv(sinks.scored_csv_frame(scored, MODEL_COLUMNS), f"{out_dir}/scored")
-    sources = flows.flow_features(frames).select("src_ip")
+    sources = captures.source_hosts(frames).select("src_ip")
     verdicts = hosts.host_verdicts(scored.select("src_ip", "prediction_code"), sources)
     lines = hosts.host_report_lines(verdicts)
     sinks.write_host_report(lines, f"{out_dir}/hosts")
