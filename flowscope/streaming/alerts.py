@@ -4,9 +4,8 @@ Per host, predictions are folded in event order (timestamp, flow id,
 partition, offset).  Messages may arrive late (stamped earlier than ones
 already read), so each host keeps the predictions that are still newer than
 the watermark in its state and folds them only once the watermark has
-passed them; nothing earlier can arrive after that.  At the end of a
-finite input, an end-of-input marker per host folds whatever is still
-pending.  The state also holds the running counts and whether the host has
+passed them.  Predictions without a timestamp come first in that order and
+are folded at once.  The state also holds the running counts and whether the host has
 alerted, so a host never alerts twice, also after a restart.
 
 Keyed state is partitioned by ``src_ip``; a host's pending rows are bounded
@@ -29,23 +28,13 @@ ALERT_SCHEMA = ("timestamp timestamp, src_ip string, status string, "
 STATE_SCHEMA = ("total long, botnet long, alerted boolean, p_ts array<long>, "
                 "p_flow array<string>, p_part array<int>, p_off array<long>, "
                 "p_bot array<boolean>")
-MARKER_SCHEMA = "src_ip string"
 
 
-def alert_input(predictions: DataFrame, markers: DataFrame | None = None) -> DataFrame:
-    """Predictions (and optional end-of-input markers) in the alert fold's input shape."""
-    p = predictions.select(
+def alert_input(predictions: DataFrame) -> DataFrame:
+    """Predictions in the alert fold's input shape."""
+    return predictions.select(
         "src_ip", "timestamp", F.unix_micros("timestamp").alias("ts_us"), "flow_id",
-        "topic_partition", "msg_offset", (F.col("prediction") == BOTNET).alias("is_botnet"),
-        F.lit(False).alias("end_of_input"))
-    if markers is None:
-        return p
-    m = markers.select(
-        "src_ip", F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("string").alias("flow_id"),
-        F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("long").alias("msg_offset"),
-        F.lit(None).cast("boolean").alias("is_botnet"), F.lit(True).alias("end_of_input"))
-    return p.unionByName(m)
+        "topic_partition", "msg_offset", (F.col("prediction") == BOTNET).alias("is_botnet"))
 
 
 def _fold(threshold_percent: float):
@@ -63,21 +52,14 @@ def _fold(threshold_percent: float):
             pending = pd.DataFrame({"ts_us": [], "flow_id": [], "topic_partition": [],
                                     "msg_offset": [], "is_botnet": []})
         parts = [pending]
-        flush = False
         for pdf in batches:
-            flush = flush or bool(pdf["end_of_input"].fillna(False).any())
-            rows = pdf[~pdf["end_of_input"].fillna(False).astype(bool)]
-            parts.append(rows[["ts_us", "flow_id", "topic_partition", "msg_offset", "is_botnet"]])
+            parts.append(pdf[["ts_us", "flow_id", "topic_partition", "msg_offset", "is_botnet"]])
         rows = pd.concat(parts, ignore_index=True)
         rows = rows.sort_values(["ts_us", "flow_id", "topic_partition", "msg_offset"],
-                                kind="mergesort")
+                                kind="mergesort", na_position="first")
         watermark_ms = state.getCurrentWatermarkMs()
-        if flush:
-            ready = rows
-            later = rows.iloc[0:0]
-        else:
-            final = rows["ts_us"] < watermark_ms * 1000
-            ready, later = rows[final], rows[~final]
+        final = rows["ts_us"].isna() | (rows["ts_us"] < watermark_ms * 1000)
+        ready, later = rows[final], rows[~final]
         alerts = []
         for ts_us, is_bot in zip(ready["ts_us"], ready["is_botnet"]):
             total += 1
@@ -85,8 +67,8 @@ def _fold(threshold_percent: float):
             share = botnet * 100.0 / total
             if not alerted and share >= threshold_percent:
                 alerted = True
-                alerts.append((pd.Timestamp(int(ts_us), unit="us", tz="UTC"), src_ip, BOTNET, share,
-                               reason))
+                at = pd.NaT if pd.isna(ts_us) else pd.Timestamp(int(ts_us), unit="us", tz="UTC")
+                alerts.append((at, src_ip, BOTNET, share, reason))
         state.update((int(total), int(botnet), bool(alerted),
                       [int(v) for v in later["ts_us"]], [str(v) for v in later["flow_id"]],
                       [int(v) for v in later["topic_partition"]],
