@@ -35,22 +35,25 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 class Stretches:
     """The strings of one text, in stretches of starts that share their smallest inner hash.
 
-    ``least`` is that hash and ``places`` how often the text has it; ``whole``
-    is the hash of all bytes that the strings of the stretch cover.
+    ``least`` is that hash; ``whole`` is the hash of all bytes that the strings
+    of the stretch cover.
     """
 
     def __init__(self, data: np.ndarray, length: int):
         self.length, self.prefix = length, prefix_hashes(data)
         half = length // 2
         start = np.arange(len(data) - half + 1)
-        inner = span_hashes(self.prefix, start, start + half).view(np.int64)
-        least = _sliding_min(inner, length - half + 1)
+        self.inner = span_hashes(self.prefix, start, start + half).view(np.int64)
+        least = _sliding_min(self.inner, length - half + 1)
         self.first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         self.end = np.append(self.first[1:], len(least))
         self.least = least[self.first]
         self.whole = span_hashes(self.prefix, self.first, self.end - 1 + length).view(np.int64)
-        values, counts = np.unique(inner[np.isin(inner, self.least)], return_counts=True)
-        self.places = counts[np.searchsorted(values, self.least)]
+
+    def places(self) -> np.ndarray:
+        """How often the text has each stretch's smallest hash."""
+        values, counts = np.unique(self.inner[np.isin(self.inner, self.least)], return_counts=True)
+        return counts[np.searchsorted(values, self.least)]
 
     def starts(self, chosen: np.ndarray) -> np.ndarray:
         """All starts of the chosen stretches."""
@@ -79,7 +82,7 @@ def _stretches(length: int):
                 text = Stretches(data, length)
                 whole, at, n = np.unique(text.whole, return_index=True, return_counts=True)
                 row = np.full(len(whole), part.column("row")[k].as_py(), dtype=np.int64)
-                yield pa.record_batch([row, text.least[at], whole, n, text.places[at]],
+                yield pa.record_batch([row, text.least[at], whole, n, text.places()[at]],
                                       names=["row", "least", "whole", "n", "places"])
     return run
 
