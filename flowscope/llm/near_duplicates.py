@@ -8,9 +8,11 @@ its full sets decide whether it is a link; links form components.
 Large groups do not turn into all their pairs.  Exact copies are one
 representative.  Each bucket first compares its members with its most central
 one only: the one that meets most others over all buckets, which among edited
-copies is the text they were made from.  What that leaves in different components is then compared member by
-member, except with members of the same component, where a further link would
-change nothing.
+copies is the text they were made from.  What that leaves in different
+components is searched once more: two sets at the threshold must share one of
+their rarest shingles, and edited copies that differ from their original have
+mostly rare ones of their own.  So a large group of loosely similar texts gives
+few candidates, and no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.llm.components import connected_components
@@ -104,6 +106,26 @@ def _linked(percent: int):
     return run
 
 
+def _full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, items): all shingles of the representatives in ``wanted`` (column ``rep``)."""
+    keys = sets.select("rep", "set_key").join(wanted, "rep")
+    full = (docs.join(wanted, docs.doc_id == wanted.rep, "left_semi")
+            .mapInArrow(_sets(size), "doc_id long, set_key binary, items binary"))
+    return (full.join(keys, (full.doc_id == keys.rep) & (full.set_key == keys.set_key), "left_semi")
+            .select("doc_id", "items").dropDuplicates(["doc_id"]))
+
+
+def _single_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle, with the number of shingles of the document."""
+    for batch in batches:
+        for doc_id, items in zip(batch.column("doc_id").to_pylist(), batch.column("items")):
+            values = np.frombuffer(items.as_buffer(), dtype=np.int64)
+            for at in range(0, len(values), 1 << 16):
+                part = values[at:at + (1 << 16)]
+                yield pa.record_batch([pa.array(np.full(len(part), doc_id)), pa.array(np.full(len(part), len(values))),
+                                       pa.array(part)], names=["rep", "n", "item"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Of candidate pairs (u, v) of representatives, those that are links."""
     a = sets.select(F.col("rep").alias("u"), F.col("signature").alias("sign_u"))
@@ -112,11 +134,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, pe
                    .mapInArrow(_similar(percent), "u long, v long"), "similar-pairs")
     wanted = stored(pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "rep"),
                     "compared-documents")
-    keys = sets.select("rep", "set_key").join(wanted, "rep")
-    full = (docs.join(wanted, docs.doc_id == wanted.rep, "left_semi")
-            .mapInArrow(_sets(size), "doc_id long, set_key binary, items binary"))
-    full = (full.join(keys, (full.doc_id == keys.rep) & (full.set_key == keys.set_key), "left_semi")
-            .select("doc_id", "items"))
+    full = _full_sets(wanted, sets, docs, size)
     return stored(pairs.join(full.select(F.col("doc_id").alias("u"), F.col("items").alias("items_u")), "u")
                   .join(full.select(F.col("doc_id").alias("v"), F.col("items").alias("items_v")), "v")
                   .select("u", "v", "items_u", "items_v")
@@ -137,11 +155,11 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return stored(members.join(centres, "bucket"), "bucket-centres")
 
 
-def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are still in different components and not compared yet.
+def _open_documents(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents with a bucket that still spans components: (rep, label, outside).
 
-    Every such pair has an end outside the bucket's largest component, so
-    only those ends are joined with the bucket.
+    Every pair left to compare has an end outside the largest component of
+    their bucket; ``outside`` marks these ends.
     """
     # The central member has been compared with all others.
     labelled = (members.where("n > 2 and rep <> centre")
@@ -151,12 +169,29 @@ def _open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
                                    F.count(F.lit(1)).alias("labels"))
             .where("labels > 1").select("bucket", "main"))
-    rest = stored(labelled.join(main, "bucket")
-                  .select("bucket", "rep", "label", (F.col("label") == F.col("main")).alias("inside")),
-                  "open-buckets")
-    outside = rest.where("not inside").select("bucket", F.col("rep").alias("v"), F.col("label").alias("to"))
-    return (rest.join(outside, "bucket").where("label <> to and (inside or rep > v)")
-            .select(F.greatest("rep", "v").alias("u"), F.least("rep", "v").alias("v")))
+    return stored(labelled.join(main, "bucket").groupBy("rep", "label")
+                  .agg(F.max(F.col("label") != F.col("main")).alias("outside")), "open-documents")
+
+
+def _open_pairs(open_documents: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs of open documents in different components that may be links.
+
+    Shingles are ordered from rare to frequent.  From the first one that two
+    sets share, both must still have as many left as a link needs in common;
+    so only the rarest shingles of a set are joined.
+    """
+    items = stored(full.mapInArrow(_single_items, "rep long, n long, item long"), "open-shingles")
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    # Shingles of one document only come first in the order and join nothing.
+    known = items.join(shared, "item")
+    order = Window.partitionBy("rep").orderBy(F.desc("found"), F.desc("item"))
+    heads = stored(known.withColumn("left", F.row_number().over(order))
+                   .where(F.col("left") * 100 >= F.col("n") * percent)
+                   .join(open_documents, "rep").select("item", "rep", "n", "left", "label", "outside"), "rare-shingles")
+    a, b = heads.alias("a"), heads.where("outside").alias("b")
+    return (a.join(b, F.expr(f"""a.item = b.item and a.label <> b.label and (not a.outside or a.rep > b.rep)
+                                 and least(a.left, b.left) * {100 + percent} >= (a.n + b.n) * {percent}"""))
+            .select(F.greatest("a.rep", "b.rep").alias("u"), F.least("a.rep", "b.rep").alias("v")))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -184,7 +219,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = _confirmed(members.where("rep <> centre").select(F.greatest("rep", "centre").alias("u"),
                                                              F.least("rep", "centre").alias("v")),
                        sets, docs, shingle_words, percent)
-    more = _confirmed(_open_pairs(members, connected_components(links)), sets, docs, shingle_words, percent)
+    still_open = _open_documents(members, connected_components(links))
+    full = _full_sets(still_open.select("rep"), sets, docs, shingle_words)
+    more = _confirmed(_open_pairs(still_open, full, percent), sets, docs, shingle_words, percent)
     components = connected_components(links.union(more).union(copies))
 
     rows = (signed.drop("signature").join(sets.select("set_key", "rep"), "set_key", "left")
