@@ -201,6 +201,41 @@ def flow_statistics(packets: DataFrame, keys: Sequence[str],
     return joined.select(*keys, *[stats[c].alias(c) for c in FLOW_STATISTICS])
 
 
+def two_way_statistics(packets: DataFrame, scope: Sequence[str] = ("capture_id",)) -> DataFrame:
+    """The nine sent and received statistics of each directional 5-tuple.
+
+    ``packets`` are accepted packets of both directions.  A flow's received
+    packets are those of its reverse flow (same ``scope`` and protocol, ends
+    exchanged), so packets are grouped once and only flows are joined.  A
+    flow with equal ends is its own reverse.  Without packets or gaps to use,
+    a value is 0.
+    """
+    keys = [*scope, *FLOW_KEY]
+    checkpoint_root(packets.sparkSession)
+    p = (packets.select(*keys, "ts_us", "cap_len", "payload_len")
+         .withColumn("_tb", F.floor(F.col("ts_us") / GAP_BUCKET_US)).repartition(*keys, "_tb").checkpoint(eager=True))
+    totals = p.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("packets"), F.avg("payload_len").alias("payload"),
+        (F.max("ts_us") - F.min("ts_us")).alias("span"), F.var_pop("cap_len").alias("variance"))
+    median = exact_median(_gaps(p, keys, False), keys, "gap", "median")
+    one_way = (_join(totals, median, keys, "left")
+               .withColumn("gap", safe_div(F.col("span"), F.col("packets") - 1)).drop("span")
+               .checkpoint(eager=True))
+    values = ("packets", "payload", "gap", "median", "variance")
+    exchanged = {"src_ip": "dst_ip", "dst_ip": "src_ip", "sport": "dport", "dport": "sport"}
+    reverse = one_way.select(*[F.col(exchanged.get(k, k)).alias(k) for k in keys],
+                             *[F.col(v).alias(f"{v}_back") for v in values])
+    stats = {
+        "ratio_incoming_outgoing": safe_div(F.col("packets"), F.col("packets_back")),
+        "average_payload_sent": F.col("payload"), "average_payload_receive": F.col("payload_back"),
+        "avg_sent_inter_times": F.col("gap"), "avg_rec_inter_times": F.col("gap_back"),
+        "med_sent_inter_times": F.col("median"), "med_rec_inter_times": F.col("median_back"),
+        "var_packet_size_rec": F.col("variance_back"), "var_packet_size_sent": F.col("variance"),
+    }
+    return _join(one_way, reverse, keys, "left").select(
+        *keys, *[F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in stats.items()])
+
+
 def flow_features(frames: DataFrame, small_limit: int = SMALL_PACKET_LIMIT) -> DataFrame:
     """Whole-capture flows: one row per capture and directional 5-tuple."""
     packets = accepted_packets(frames)

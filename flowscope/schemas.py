@@ -89,31 +89,6 @@ FEATURES_STRUCT = T.StructType([
     T.StructField(c, _SPARK_TYPES[flow_type(c)]) for c in FLOW_COLUMNS
 ])
 
-FLOW_EVENT_SCHEMA = T.StructType([
-    T.StructField("flow_id", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("pcap_window_start", T.StringType()),
-    T.StructField("pcap_window_end", T.StringType()),
-    T.StructField("src_ip", T.StringType()),
-    T.StructField("dst_ip", T.StringType()),
-    T.StructField("sport", T.StringType()),
-    T.StructField("dport", T.StringType()),
-    T.StructField("protocol", T.StringType()),
-    T.StructField("features", T.StringType()),
-])
-
-PREDICTION_EVENT_SCHEMA = T.StructType([
-    T.StructField("flow_id", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("src_ip", T.StringType()),
-    T.StructField("dst_ip", T.StringType()),
-    T.StructField("sport", T.StringType()),
-    T.StructField("dport", T.StringType()),
-    T.StructField("protocol", T.StringType()),
-    T.StructField("prediction", T.StringType()),
-    T.StructField("prediction_code", T.StringType()),
-])
-
 HOST_COLUMNS = ["src_ip", "total_flows", "benign_flows", "botnet_flows",
                 "botnet_percentage", "status", "last_seen"]
 ALERT_COLUMNS = ["timestamp", "src_ip", "status", "botnet_percentage", "reason"]

@@ -4,12 +4,14 @@ Capture records have no sync marker, so a file cannot be split: each file
 is one scan task, read front to back in fixed-size chunks and handed to
 Spark as Arrow record batches.  Both byte orders, microsecond and
 nanosecond pcap times, pcapng interfaces with their own link types and time
-resolutions, and a truncated last record (dropped) are handled.  Files whose
-names do not end in ``.pcap`` or ``.pcapng`` are skipped.
+resolutions, all three kinds of pcapng packet blocks, and a truncated last
+record (dropped) are handled.  Files whose names do not end in ``.pcap`` or
+``.pcapng`` are skipped; a capture file with an unknown header is an error.
 
 Output columns are those of ``flowscope.schemas.FRAME_SCHEMA``:
 ``capture_id`` is the file's base name without its extension, ``packet_no``
 counts records from 1, and ``capture_start_us`` is the first record's time.
+Simple pcapng packet blocks store no time, so their ``ts_us`` is null.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ PCAP_MAGIC = {0xA1B2C3D4: ("<", 1), 0xD4C3B2A1: (">", 1),
 PCAPNG_SECTION = 0x0A0D0D0A
 PCAPNG_BYTE_ORDER = 0x1A2B3C4D
 PCAPNG_INTERFACE = 1
+PCAPNG_OLD_PACKET = 2
+PCAPNG_SIMPLE_PACKET = 3
 PCAPNG_ENHANCED_PACKET = 6
 OPTION_TS_RESOLUTION = 9
 
@@ -85,8 +89,9 @@ def _ts_divisor(resolution: int) -> tuple[int, int]:
     return 10 ** (6 - exponent), 1
 
 
-def _interface(body: bytes, order: str) -> tuple[int, tuple[int, int]]:
-    link_type, _, _ = struct.unpack(order + "HHI", body[:8])
+def _interface(body: bytes, order: str) -> tuple[int, tuple[int, int], int]:
+    """Link type, time unit and capture length limit (0: none) of an interface."""
+    link_type, _, limit = struct.unpack(order + "HHI", body[:8])
     resolution = 6
     pos = 8
     while pos + 4 <= len(body):
@@ -96,17 +101,37 @@ def _interface(body: bytes, order: str) -> tuple[int, tuple[int, int]]:
         if code == OPTION_TS_RESOLUTION and length >= 1:
             resolution = body[pos + 4]
         pos += 4 + length + (-length % 4)
-    return link_type, _ts_divisor(resolution)
+    return link_type, _ts_divisor(resolution), limit
+
+
+def _packet(block_type: int, body: bytes, order: str, interfaces: list[tuple]) -> tuple | None:
+    """The record of a packet block; None for other blocks and incomplete packets."""
+    if block_type == PCAPNG_SIMPLE_PACKET and len(body) >= 4 and interfaces:
+        wire_len, = struct.unpack(order + "I", body[:4])
+        link_type, _, limit = interfaces[0]
+        cap_len = min(wire_len, limit or wire_len)
+        ts_us, data = None, body[4:4 + cap_len]
+    elif block_type in (PCAPNG_ENHANCED_PACKET, PCAPNG_OLD_PACKET) and len(body) >= 20:
+        # The old block counts dropped packets in the second half of the interface field.
+        head = "IIIII" if block_type == PCAPNG_ENHANCED_PACKET else "HxxIIII"
+        interface, high, low, cap_len, wire_len = struct.unpack(order + head, body[:20])
+        if interface >= len(interfaces):
+            return None
+        link_type, (num, den), _ = interfaces[interface]
+        ts_us, data = ((high << 32) | low) * num // den, body[20:20 + cap_len]
+    else:
+        return None
+    return (ts_us, link_type, cap_len, wire_len, data) if len(data) == cap_len else None
 
 
 def _pcapng_records(reader: _Reader, first: bytes) -> Iterator[tuple]:
-    interfaces: list[tuple[int, tuple[int, int]]] = []
+    interfaces: list[tuple] = []
     order = "<"
     head = first
     while True:
         if head is None:
             return
-        block_type = struct.unpack("<I", head[:4])[0]
+        block_type = struct.unpack(order + "I", head[:4])[0]
         if block_type == PCAPNG_SECTION:
             magic = struct.unpack("<I", head[8:12])[0]
             order = "<" if magic == PCAPNG_BYTE_ORDER else ">"
@@ -123,13 +148,8 @@ def _pcapng_records(reader: _Reader, first: bytes) -> Iterator[tuple]:
             pass
         elif block_type == PCAPNG_INTERFACE:
             interfaces.append(_interface(body, order))
-        elif block_type == PCAPNG_ENHANCED_PACKET and len(body) >= 20:
-            iface, high, low, cap_len, wire_len = struct.unpack(order + "IIIII", body[:20])
-            data = body[20:20 + cap_len]
-            if len(data) == cap_len and iface < len(interfaces):
-                link_type, (num, den) = interfaces[iface]
-                ticks = (high << 32) | low
-                yield ticks * num // den, link_type, cap_len, wire_len, data
+        elif (record := _packet(block_type, body, order, interfaces)) is not None:
+            yield record
         head = reader.read(12)
 
 
@@ -147,6 +167,8 @@ def capture_records(path: str) -> Iterator[tuple]:
                 yield from _pcap_records(reader, head + rest)
         elif magic == PCAPNG_SECTION:
             yield from _pcapng_records(reader, head)
+        else:
+            raise ValueError(f"{path} is no pcap or pcapng file: it starts with {head[:4].hex()}")
 
 
 def capture_id_of(path: str) -> str:

@@ -8,14 +8,16 @@ same functions serve batch tables and streaming DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowscope.schemas import FEATURES_STRUCT, FLOW_COLUMNS, FLOW_KEY, FLOW_STATISTICS
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
-                "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 PREDICTION_STRUCT = T.StructType([
     T.StructField("flow_id", T.StringType()),
@@ -28,19 +30,12 @@ PREDICTION_STRUCT = T.StructType([
     T.StructField("prediction", T.StringType()),
 ])
 
-FLOW_EVENT_STRUCT = T.StructType([
-    T.StructField("flow_id", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("pcap_window_start", T.StringType()),
-    T.StructField("pcap_window_end", T.StringType()),
-    T.StructField("src_ip", T.StringType()),
-    T.StructField("dst_ip", T.StringType()),
-    T.StructField("sport", T.IntegerType()),
-    T.StructField("dport", T.IntegerType()),
-    T.StructField("protocol", T.StringType()),
-    T.StructField("features", FEATURES_STRUCT),
-    T.StructField("_corrupt", T.StringType()),
-])
+FLOW_EVENT_STRUCT = T.StructType([T.StructField(c, T.StringType()) for c in (
+    "flow_id", "timestamp", "pcap_window_start", "pcap_window_end", *FLOW_KEY, "features")])
+FEATURES_AS_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in FLOW_COLUMNS])
+# A NaN that stands for a value; JSON proper has no such token.
+BARE_NAN = r"(:\s*)NaN(?=\s*[,}])"
+
 
 def flow_id(src_ip: Column, dst_ip: Column, sport: Column, dport: Column,
             protocol: Column) -> Column:
@@ -57,17 +52,21 @@ def _timestamp(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def _prediction_event() -> Column:
-    """The message as an event with ports as integers; null unless it is one JSON object.
+def _single_object(schema: T.StructType) -> Column:
+    """The message's fields; null unless it is one JSON object.
 
     Inside brackets, text after the object makes the array malformed or longer.
     """
-    found = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")),
-                        T.ArrayType(PREDICTION_STRUCT), {"allowNonNumericNumbers": "true"})
-    event = F.get(found, F.lit(0))
+    found = F.from_json(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.ltrim(F.col("msg_value")).startswith("{") & (F.size(found) == 1), F.get(found, F.lit(0)))
+
+
+def _prediction_event() -> Column:
+    """The message as an event with ports as integers."""
+    event = _single_object(PREDICTION_STRUCT)
     for port in ("sport", "dport"):
         event = event.withField(port, event[port].try_cast("double").try_cast("int"))
-    return F.when(F.ltrim(F.col("msg_value")).startswith("{") & (F.size(found) == 1), event)
+    return event
 
 
 def _has_label(any_label: bool) -> Column:
@@ -103,17 +102,36 @@ def quarantine_predictions(messages: DataFrame, any_label: bool = False) -> Data
             .select("topic_partition", "msg_offset", "msg_value", "reason"))
 
 
+def _feature(name: str, kind: T.DataType) -> Column:
+    """A feature in its type, null if it has no such value; 5.0 is a whole number too."""
+    text = F.col(f"f.{name}")
+    if kind in (T.IntegerType(), T.LongType()):
+        number = text.try_cast("double")
+        return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+    return text.try_cast(kind)
+
+
 def _parse_flow_events(messages: DataFrame) -> DataFrame:
-    ev = F.from_json(F.col("msg_value"), FLOW_EVENT_STRUCT, JSON_OPTIONS)
-    e = F.col("e")
+    """Events ``e`` with typed ``features``, and the reason why a message is none."""
+    parsed = (messages.select("topic_partition", "msg_offset", "msg_value", _single_object(FLOW_EVENT_STRUCT).alias("e"),
+                              F.try_parse_json(F.regexp_replace("msg_value", BARE_NAN, "$1null")).alias("v"))
+              .withColumn("f", F.from_json("e.features", FEATURES_AS_TEXT, JSON_OPTIONS)))
+
+    def all_of(kind: str, *names: str) -> Column:
+        return F.coalesce(reduce(and_, [F.schema_of_variant(F.try_variant_get("v", f"$.{c}", "variant")) == kind
+                                        for c in names]), F.lit(False))
+
+    ports = {c: F.col(f"e.{c}").try_cast("int") for c in ("sport", "dport")}
     reason = (F.when(F.col("msg_value").isNull() | (F.trim(F.col("msg_value")) == ""), "empty")
-              .when(e.isNull() | e["_corrupt"].isNotNull(), "not_json")
-              .when(e["src_ip"].isNull() | e["dst_ip"].isNull() | e["protocol"].isNull(),
-                    "missing_address_or_protocol")
-              .when(e["sport"].isNull() | e["dport"].isNull(), "bad_port")
-              .when(e["features"].isNull(), "missing_features"))
-    return (messages.select("topic_partition", "msg_offset", "msg_value", ev.alias("e"))
-            .withColumn("reason", reason))
+              .when(F.col("e").isNull() | F.col("v").isNull(), "not_json")
+              .when(~all_of("STRING", "src_ip", "dst_ip", "protocol"), "missing_address_or_protocol")
+              .when(~all_of("BIGINT", *ports) | ports["sport"].isNull() | ports["dport"].isNull(), "bad_port")
+              .when(~F.coalesce(F.col("e.features").startswith("{"), F.lit(False)), "missing_features"))
+    features = F.struct(*[_feature(x.name, x.dataType).alias(x.name) for x in FEATURES_STRUCT])
+    event = F.col("e").withField("features", features)
+    for name, port in ports.items():
+        event = event.withField(name, port)
+    return parsed.select("topic_partition", "msg_offset", "msg_value", event.alias("e"), reason.alias("reason"))
 
 
 def decode_flow_events(messages: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import statistics
+
 import pytest
 
-from flowscope.operators.flows import flow_statistics, windowed_flow_features
+from flowscope.operators.flows import flow_statistics, two_way_statistics, windowed_flow_features
 from flowscope.schemas import DIRECTIONAL_STATISTICS, FLOW_KEY
 from tests.frames import FRAME_COLUMNS, ethernet, frame_row, ipv4, tcp
 
@@ -158,3 +161,28 @@ def test_flow_events_decode_back_to_the_windowed_flows(spark, sf001):
         "_", "src_ip", "dst_ip", F.col("sport").cast("string"), F.col("dport").cast("string"),
         "protocol")).alias("ok")).where(~F.col("ok")).count()
     assert ids == 0
+
+
+def test_two_way_statistics_match_a_plain_count(spark):
+    """Made-up packets of two talking hosts, one silent peer and a flow with equal ends."""
+    pick = random.Random(5)
+    ends = [("a", "b", 1, 2), ("b", "a", 2, 1), ("a", "c", 5, 6), ("d", "d", 7, 7)]
+    rows = [("c1", *pick.choice(ends), "TCP", pick.randrange(60_000_000), pick.randrange(60, 90), pick.randrange(9))
+            for _ in range(300)] + [("c1", "e", "f", 1, 1, "UDP", 5, 60, 0)]
+    packets = spark.createDataFrame(rows, "capture_id string, src_ip string, dst_ip string, sport int, dport int, "
+                                          "protocol string, ts_us long, cap_len int, payload_len int")
+
+    def one_way(key):
+        own = sorted(r[6:] for r in rows if r[1:5] == key)
+        gaps = [b[0] - a[0] for a, b in zip(own, own[1:])]
+        mean, median, variance = statistics.fmean, statistics.median, statistics.pvariance
+        return (len(own), mean(r[2] for r in own) if own else 0, mean(gaps) if gaps else 0,
+                median(gaps) if gaps else 0, variance([r[1] for r in own]) if own else 0)
+
+    found = two_way_statistics(packets).collect()
+    assert len(found) == 5
+    for r in found:
+        sent = one_way((r.src_ip, r.dst_ip, r.sport, r.dport))
+        back = one_way((r.dst_ip, r.src_ip, r.dport, r.sport))
+        assert list(r)[6:] == pytest.approx([sent[0] / back[0] if back[0] else 0, sent[1], back[1], sent[2], back[2],
+                                             sent[3], back[3], back[4], sent[4]])

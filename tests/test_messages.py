@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from flowscope.sources import messages
 
@@ -37,3 +38,20 @@ def test_predictions_decode_leniently_and_exactly(spark):
 def test_the_prediction_table_keeps_other_labels(spark):
     kept = {r.msg_offset for r in messages.decode_predictions(_log(spark), any_label=True).collect()}
     assert kept == {0, 1, 2, 7}
+
+
+def test_flow_events_keep_bad_features_as_null_and_check_types(spark):
+    """Made-up flow events with features and keys of unexpected types."""
+    event = ('{"src_ip": "10.0.0.1", "dst_ip": "10.0.0.2", "sport": 5, "dport": 6, "protocol": "TCP", '
+             '"features": {"total_pkts": 5.0, "average_payload": "-", "var_packet_size": NaN}}')
+    cases = [(event, None), (event.replace('"10.0.0.1"', "10"), "missing_address_or_protocol"),
+             (event.replace('"sport": 5', '"sport": "5"'), "bad_port"), (event + " tail", "not_json"),
+             (event.replace('"dport": 6', '"dport": null'), "bad_port"), ("[]", "not_json"), (" ", "empty"),
+             (event[:event.index("{", 1)] + '"none"}', "missing_features"), (event.replace("5.0", "5.5"), None)]
+    log = spark.createDataFrame([(0, i, value) for i, (value, _) in enumerate(cases)],
+                                "topic_partition int, msg_offset long, msg_value string")
+    bad = {r.msg_offset: r.reason for r in messages.quarantine_flow_events(log).collect()}
+    assert bad == {i: reason for i, (_, reason) in enumerate(cases) if reason}
+    first, last = messages.decode_flow_events(log).orderBy("msg_offset").collect()
+    assert (first.total_pkts, first.average_payload, last.total_pkts) == (5, None, None)
+    assert math.isnan(first.var_packet_size) and first.sport == 5
