@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.storage import stored
+from flowscope.llm.storage import stored, stored_meanwhile
 from flowscope.llm.word_hashes import prefix_hashes, slices, span_hashes, text_buffer
 
 TOGETHER = 1 << 16
@@ -182,14 +182,15 @@ def remove_repeated(documents: DataFrame, length: int = 200) -> DataFrame:
     ``kept_sha256`` and ``kept``, the bytes that stay.
     """
     docs = documents.selectExpr("cast(doc_id as long) as doc_id", "text", "xxhash64(doc_id, text) as row")
-    found = stored(docs.select("row", "text").mapInArrow(
-        _stretches(length), "row long, least long, whole long, places long"), "stretches")
-    # Equal strings lie in stretches with the same smallest hash, at different places.
-    meeting = (found.groupBy("least")
-               .agg(F.sum("places").alias("places"),
-                    ((F.min("whole") != F.max("whole")) | (F.count(F.lit(1)) == 1)).alias("differ"))
-               .where("places > 1").select("least", "differ"))
-    shared = stored(found.join(meeting, "least").select("row", "whole", "differ"), "shared-stretches")
+    stretches = docs.select("row", "text").mapInArrow(
+        _stretches(length), "row long, least long, whole long, places long")
+    with stored_meanwhile(stretches, "stretches") as found:
+        # Equal strings lie in stretches with the same smallest hash, at different places.
+        meeting = (found.groupBy("least")
+                   .agg(F.sum("places").alias("places"),
+                        ((F.min("whole") != F.max("whole")) | (F.count(F.lit(1)) == 1)).alias("differ"))
+                   .where("places > 1").select("least", "differ"))
+        shared = stored(found.join(meeting, "least").select("row", "whole", "differ"), "shared-stretches")
     wholes = stored(shared.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"),
                                                 F.first("differ").alias("differ")), "distinct-stretches")
     # Where stretches differ, their strings are compared, each stretch in one text that has it.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from flowscope.session import work_folder
@@ -13,6 +16,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts lineage so that a lost executor costs no recomputation, and it
     gives the optimiser the measured size for its choice of joins.
     """
-    path = f"{work_folder(df.sparkSession, label)}/table"
+    return _written(df, f"{work_folder(df.sparkSession, label)}/table")
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``stored``, for a table that only the ``with`` block reads; it is deleted at its end."""
+    folder = work_folder(df.sparkSession, label)
+    yield _written(df, f"{folder}/table")
+    made = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
