@@ -9,7 +9,6 @@ the benign fallback is asked for explicitly.
 from __future__ import annotations
 
 import hashlib
-import os
 import warnings
 
 from pyspark.ml import PipelineModel
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowscope.models.features import fit_protocol_encoder
 from flowscope.schemas import MODEL_COLUMNS
-from flowscope.session import checkpoint_root, local_path
+from flowscope.session import checkpoint_root
 from flowscope.streaming.store import exists
 
 NUMERIC_FEATURES = [c for c in MODEL_COLUMNS if c != "protocol_code"]
@@ -127,12 +126,14 @@ def load(path: str) -> PipelineModel:
 def model_folder(spark: SparkSession, source_path: str, **params) -> str:
     """Where a detector fitted on ``source_path`` with ``params`` is kept.
 
-    The name changes with the input's size and modification time, so a
-    changed input trains a new model.
+    The name changes with the path, size and modification time of any input
+    file, on every storage that Spark lists, and with the forest's settings, so
+    a changed input trains a new model.
     """
-    stat = os.stat(local_path(source_path)) if os.path.exists(local_path(source_path)) else None
-    ident = f"{source_path}|{stat.st_size if stat else ''}|{stat.st_mtime if stat else ''}|" \
-            f"{sorted(params.items())}"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+             .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+             .first())
+    ident = f"{source_path}|{list(files)}|{MAX_DEPTH}|{MIN_INSTANCES}|{sorted(params.items())}"
     digest = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/flowscope/models/detector-{digest}"
 
