@@ -1,13 +1,14 @@
-"""Word-bigram language model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs; the counts are written to the shared
-checkpoint folder as sorted arrays of 64-bit keys with values beside them.
+Spark counts words and runs of ``order`` words; the counts are written to the
+shared checkpoint folder as sorted arrays of 64-bit keys with values beside them.
 Scoring tasks memory-map these files, so a model larger than a worker's memory
 still works and workers of one machine share its pages.
 
-A word's id is the position of its hash in the sorted word table.  A pair's
-key holds both ids.  Pairs are dealt out by their first word; the pairs of very
-frequent words are spread by the second word too.
+A word's id is the position of its hash in the sorted word table.  A longer run's
+key is a hash of its ids.  The longest runs are counted in the texts; each
+shorter length is then derived from the next longer one.  Runs are dealt out by all words
+but the last; those that begin with very frequent words only are spread by the last word too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,25 +26,28 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.storage import stored
-from flowscope.llm.word_hashes import hash_words, mix, slices
+from flowscope.llm.storage import stored, stored_meanwhile
+from flowscope.llm.word_hashes import BASE, hash_words, mix, slices
 from flowscope.session import work_folder
 
 #: Stands after the last word of a text and before the first.
 END = np.uint64(0x2545F4914F6CDD1D)
-# Tokens counted at once in a task, and training tokens whose pairs share a file.
+# Tokens counted at once in a task, and training tokens whose pairs share a file (fewer for longer runs).
 COUNTED_TOKENS, FILE_TOKENS = 1 << 21, 1 << 22
-WORD_COLUMNS = ("count", "continuations", "once", "twice", "more")
+#: Of a run: its own count, then the sum of the counts of its extensions by a word and how many have count 1, 2 and more.
+FACTS = ("continuations", "total", "once", "twice", "more")
+WORD_COLUMNS = ("count", *FACTS)
+PACKED = "file long, size long, words array<binary>, facts array<binary>, path string, sizes array<long>"
 
 
 @dataclass(frozen=True)
 class Model:
     """Where the arrays lie, and the totals of the training texts."""
     word_files: tuple[str, ...]
-    pair_files: tuple[str, ...]
+    run_files: tuple[tuple[str, ...], ...]                # of runs of 2, 3, ... words
     tokens: int
     types: int
-    pair_discounts: tuple[float, float, float]
+    run_discounts: tuple[tuple[float, float, float], ...]
     word_discounts: tuple[float, float, float]
     pairs: int
     freed: float        # of the continuation counts, what discounting leaves to unseen words
@@ -59,31 +64,43 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _previous(ids: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[bounds[:-1]] = end
+def _previous(values: np.ndarray, bounds: np.ndarray, first: float) -> np.ndarray:
+    """The value before each one, and ``first`` at the start of each text."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[bounds[:-1]] = first
     return before
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sorted keys and the sum of their counts."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+def _runs(ids: np.ndarray, bounds: np.ndarray, end: int, order: int) -> list[np.ndarray]:
+    """The words of the run that ends at each token, first words first; END fills up before a text."""
+    columns = [ids]
+    while len(columns) < order:
+        columns.insert(0, _previous(columns[0], bounds, end))
+    return columns
+
+
+def _summed(columns: list[np.ndarray], facts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct sorted runs and the sums of their facts."""
+    if not len(columns[0]):
+        return columns, facts
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(new)
+    return [c[first] for c in columns], [np.add.reduceat(f[order], first) for f in facts]
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which the shuffle's compression shrinks well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Compressed, with bytes of equal weight side by side."""
+    values = np.ascontiguousarray(values, dtype=np.int64)
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(data, size * 8, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _mapped(path: str, kind: type) -> np.ndarray:
@@ -154,10 +171,18 @@ def _word_table(files: tuple[str, ...]) -> WordTable:
     return WordTable(files)
 
 
-def _file_of(left: np.ndarray, right: np.ndarray, counts: np.ndarray, files: int) -> np.ndarray:
-    """The pair file of each pair: by the first word, and by both where that word is frequent."""
-    spread = np.where(counts > FILE_TOKENS // 8, right + 1, 0).astype(np.uint64)
-    return (mix(left.astype(np.uint64) + (spread << np.uint64(32))) % np.uint64(files)).astype(np.int64)
+def _keys(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs, and of the same runs without their last word."""
+    key = columns[0].astype(np.uint64)
+    for column in columns[1:]:
+        before, key = key, mix(key * np.uint64(BASE) + column.astype(np.uint64) + np.uint64(1))
+    return key, before
+
+
+def _file_of(before: np.ndarray, last: np.ndarray, counts: np.ndarray, files: int) -> np.ndarray:
+    """The file of each run: by the words before the last, and by all if even the rarest of those is frequent."""
+    spread = np.where(counts > FILE_TOKENS // 8, last + 1, 0).astype(np.uint64)
+    return (mix(before + (spread << np.uint64(32))) % np.uint64(files)).astype(np.int64)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
@@ -176,7 +201,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in _chunks(batches):
-        words, counts = _summed(np.concatenate([t for t, _ in held]))
+        words, counts = np.unique(np.concatenate([t for t, _ in held]), return_counts=True)
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
@@ -200,58 +225,89 @@ def _word_files(words: DataFrame, folder: str, columns: tuple[str, ...], parts:
     return tuple(r.path for r in sorted(made, key=lambda r: r.first))
 
 
-def _count_pairs(word_files: tuple[str, ...], files: int):
+def _dealt(columns: list[np.ndarray], facts: list[np.ndarray], counts: "Column", files: int) -> pa.RecordBatch:
+    """Runs and their facts, packed by the file they go to."""
+    rarest = np.minimum.reduce([counts[c] for c in columns[:-1]])
+    file = _file_of(_keys(columns)[1], columns[-1], rarest, files)
+    order = np.argsort(file, kind="stable")
+    cuts = np.searchsorted(file[order], np.arange(files + 1))
+    some = [(f, order[lo:hi]) for f, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+    return _packed([(f, [c[at] for c in columns], [x[at] for x in facts]) for f, at in some])
+
+
+def _packed(parts: list[tuple[int, list[np.ndarray], list[np.ndarray]]], path: str | None = None,
+            sizes: list[int] | None = None) -> pa.RecordBatch:
+    return pa.record_batch([
+        pa.array([f for f, _, _ in parts], pa.int64()), pa.array([len(c[0]) if c else 0 for _, c, _ in parts], pa.int64()),
+        pa.array([[_pack(x) for x in c] for _, c, _ in parts], pa.list_(pa.binary())),
+        pa.array([[_pack(x) for x in v] for _, _, v in parts], pa.list_(pa.binary())),
+        pa.array([path] * len(parts), pa.string()), pa.array([sizes] * len(parts), pa.list_(pa.int64()))],
+        names=["file", "size", "words", "facts", "path", "sizes"])
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch, name: str) -> list[np.ndarray]:
+    parts = [[_unpack(x, size) for x in packed]
+             for packed, size in zip(rows.column(name).to_pylist(), rows.column("size").to_pylist())]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _count_runs(word_files: tuple[str, ...], order: int, files: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _word_table(word_files)
-        counts = table.column("n", np.int64)
         end = int(table.find(np.array([END]))[0])
         for held in _chunks(batches):
-            keys = []
-            for tokens, bounds in held:
-                ids = table.find(tokens)
-                keys.append(_previous(ids, bounds, end) << 32 | ids)
-            keys, n = _summed(np.concatenate(keys))
-            left = keys >> 32
-            file = _file_of(left, keys & 0xFFFFFFFF, counts[left], files)
-            order = np.argsort(file, kind="stable")
-            keys, n, file = keys[order], n[order], file[order]
-            cuts = np.searchsorted(file, np.arange(files + 1))
-            some = [f for f in range(files) if cuts[f] < cuts[f + 1]]
-            yield pa.record_batch([
-                pa.array(some, pa.int64()),
-                pa.array([_pack(np.diff(keys[cuts[f]:cuts[f + 1]], prepend=0)) for f in some], pa.binary()),
-                pa.array([_pack(n[cuts[f]:cuts[f + 1]].astype(np.int64)) for f in some], pa.binary())],
-                names=["file", "keys", "counts"])
+            texts = [_runs(table.find(tokens), bounds, end, order) for tokens, bounds in held]
+            columns = [np.concatenate(column) for column in zip(*texts)]
+            yield _dealt(*_summed(columns, [np.ones(len(columns[0]), np.int64)]), table.column("n", np.int64), files)
     return run
 
 
-def _write_pairs(folder: str):
-    """Merge the counts of one pair file, write it, and return what each word needs to know of it."""
+def _write_runs(folder: str, word_files: tuple[str, ...], files: int, longer: tuple[float, float, float] | None):
+    """Merge the facts of one file's runs, write it, and return what runs without the first or last word need of it.
+
+    ``longer`` are the discounts of the runs with one word more, if the model has any.
+    Runs that occur once, and go on once, are most of all; they are written without values.
+    """
     def run(group: pa.Table) -> pa.Table:
-        keys, counts = _summed(
-            np.concatenate([np.cumsum(_unpack(x.as_py(), np.int64)) for x in group.column("keys")]),
-            np.concatenate([_unpack(x.as_py(), np.int64) for x in group.column("counts")]))
-        path = f"{folder}/{uuid.uuid4().hex}"
-        _write(f"{path}.keys", keys)
-        _write(f"{path}.n", counts.astype(np.float32))
-        left, at = np.unique(keys >> 32, return_inverse=True)
-        kinds = [np.bincount(at, weights=w, minlength=len(left)).astype(np.int64)
-                 for w in (counts == 1, counts == 2, counts > 2)]
-        right, before = np.unique(keys & 0xFFFFFFFF, return_counts=True)
-        none, some = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
-        sizes = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        # The row of id -1 carries the file's name and its counts of counts.
-        return pa.table({
-            "id": np.concatenate([[-1], left, right]),
-            "continuations": np.concatenate([sizes[:1], none, before]),
-            "once": np.concatenate([sizes[1:2], kinds[0], some]),
-            "twice": np.concatenate([sizes[2:3], kinds[1], some]),
-            "more": np.concatenate([sizes[3:], kinds[2], some]),
-            "path": pa.array([path] + [None] * (len(left) + len(right)), pa.string()),
-            "file": pa.array([group.column("file")[0].as_py()] * (1 + len(left) + len(right)), pa.int64())})
+        columns, facts = _summed(_unpacked(group, "words"), _unpacked(group, "facts"))
+        n, path = facts[0], f"{folder}/{uuid.uuid4().hex}"
+        key, _ = _keys(columns)
+        order, plain, values = np.argsort(key), n == 1, {"n": n}
+        if longer:
+            total, kinds = facts[1], facts[2:]
+            plain = plain & (total == 1) & (kinds[0] == 1)
+            values |= {"total": total, "left": np.where(total > 0, sum(d * k for d, k in zip(longer, kinds))
+                                                        / np.maximum(total, 1), 1.0)}
+        _write(f"{path}.plain", key[order[plain[order]]])
+        rest = order[~plain[order]]
+        _write(f"{path}.keys", key[rest])
+        for name, value in values.items():
+            _write(f"{path}.{name}", value[rest].astype(np.float32))
+
+        table = _word_table(word_files)
+        end = int(table.find(np.array([END]))[0])
+        none = np.zeros(len(n), np.int64)
+        shorter, sums = _summed(columns[:-1], [n, *[k.astype(np.int64) for k in (n == 1, n == 2, n > 2)]])
+        # A run counts once for each word before it; at the start of a text nothing can differ, so there it keeps its count.
+        starts = (columns[0] == end) & (columns[1] == end) & (len(columns) > 2)
+        after, own = _summed(columns[1:], [np.where(starts, n, 1)])
+        parts = [(shorter, [none[:1].repeat(len(shorter[0])), *sums]), (after, [own[0], *[np.zeros_like(own[0])] * 4])]
+        about = _packed([(group.column("file")[0].as_py(), [], [])], path, [int((n == k).sum()) for k in (1, 2, 3, 4)])
+        if len(columns) > 2:
+            dealt = [_dealt(c, f, table.column("n", np.int64), files) for c, f in parts]
+        else:
+            dealt = [_packed([(0, c, f) for c, f in parts])]
+        return pa.Table.from_batches([about, *dealt])
     return run
 
 
+def _word_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            yield pa.record_batch([*_unpacked(row, "words"), *_unpacked(row, "facts")], names=["id", *FACTS])
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """Discounts of counts 1, 2 and more from how many entries have counts 1 to 4.
 
@@ -264,11 +320,14 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1))
 
 
-def train(documents: DataFrame) -> Model:
-    """Count the words and word pairs of all texts (column ``text``; null is empty).
+def train(documents: DataFrame, order: int = 3) -> Model:
+    """Count the words and the runs of up to ``order`` words of all texts (column ``text``; null is empty).
 
+    A word's probability depends on the ``order`` - 1 words before it; ``order`` is at least 2.
     With no rows at all the model has seen one empty text.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = documents.sparkSession
     texts = documents.select("text")
     folder = work_folder(spark, "language-model")
@@ -276,27 +335,31 @@ def train(documents: DataFrame) -> Model:
                    "words")
     tokens, types = words.agg(F.sum("n"), F.count(F.lit(1))).first()
     if not types:
-        return train(spark.createDataFrame([("",)], "text string"))
+        return train(spark.createDataFrame([("",)], "text string"), order)
     parts = types // FILE_TOKENS + 1
     word_files = _word_files(words, f"{folder}/counts", ("n",), parts)
-    files = tokens // FILE_TOKENS + 1
-    facts = stored(texts.mapInArrow(_count_pairs(word_files, files), "file long, keys binary, counts binary")
-                   .groupBy("file").applyInArrow(_write_pairs(f"{folder}/pairs"),
-                                                 "id long, continuations long, once long, twice long, more long, "
-                                                 "path string, file long"), "pair-facts")
-    made = facts.where("id = -1").orderBy("file").collect()
-    have = {r.file: r for r in made}
-    pair_files = tuple(have[f].path if f in have else "" for f in range(files))
-    sizes = [sum(r[c] for r in made) for c in ("continuations", "once", "twice", "more")]
-
-    by_id = facts.where("id >= 0").groupBy("id").agg(*[F.sum(c).alias(c) for c in WORD_COLUMNS[1:]])
-    numbered = words.mapInArrow(_number(word_files), "word long, count long, id long")
-    full = stored(numbered.join(by_id, "id"), "word-facts")
+    files = tokens * (order - 1) // FILE_TOKENS + 1
+    run_files, run_discounts = [], []
+    with ExitStack() as tables:
+        found = texts.mapInArrow(_count_runs(word_files, order, files), PACKED)
+        for length in range(order, 1, -1):
+            write = _write_runs(f"{folder}/runs-{length}", word_files, files, run_discounts[0] if run_discounts else None)
+            facts = tables.enter_context(stored_meanwhile(found.groupBy("file").applyInArrow(write, PACKED), "run-facts"))
+            made = facts.where("path is not null").select("file", "path", "sizes").collect()
+            have = {r.file: r.path for r in made}
+            run_files.insert(0, tuple(have.get(f, "") for f in range(files)))
+            run_discounts.insert(0, discounts(*[sum(r.sizes[k] for r in made) for k in range(4)]))
+            found = facts.where("path is null")
+        by_id = (found.mapInArrow(_word_facts, ", ".join(f"{c} long" for c in ("id", *FACTS)))
+                 .groupBy("id").agg(*[F.sum(c).alias(c) for c in FACTS]))
+        numbered = words.mapInArrow(_number(word_files), "word long, count long, id long")
+        full = stored(numbered.join(by_id, "id"), "word-facts")
     a = F.col("continuations")
     n = full.agg(*[F.count_if(a == k) for k in (1, 2, 3, 4)], F.sum(a), F.count_if(a > 2)).first()
     d = discounts(*n[:4])
-    return Model(_word_files(full.select("word", *WORD_COLUMNS), f"{folder}/words", WORD_COLUMNS, parts), pair_files,
-                 tokens, types, discounts(*sizes), d, n[4], (d[0] * n[0] + d[1] * n[1] + d[2] * n[5]) / n[4])
+    return Model(_word_files(full.select("word", *WORD_COLUMNS), f"{folder}/words", WORD_COLUMNS, parts),
+                 tuple(run_files), tokens, types, tuple(run_discounts), d, n[4],
+                 (d[0] * n[0] + d[1] * n[1] + d[2] * n[5]) / n[4])
 
 
 def _number(word_files: tuple[str, ...]):
@@ -308,6 +371,33 @@ def _number(word_files: tuple[str, ...]):
     return run
 
 
+class RunTable:
+    """The facts of all runs of one length."""
+
+    def __init__(self, files: tuple[str, ...], names: tuple[str, ...], plain: tuple[float, ...]):
+        self.plain = plain      # the values of runs that are written without any
+        self.files = [(_mapped(f"{f}.plain", np.uint64), _mapped(f"{f}.keys", np.uint64),
+                       [_mapped(f"{f}.{name}", np.float32) for name in names]) if f else None for f in files]
+
+    def find(self, columns: list[np.ndarray], rarest: np.ndarray) -> list[np.ndarray]:
+        """Each fact of every run, 0 for unknown ones; ``rarest`` is the least count of the words before the last."""
+        keys, before = _keys(columns)
+        out = [np.zeros(len(keys)) for _ in self.plain]
+        file = _file_of(before, columns[-1], rarest, len(self.files))
+        order = np.lexsort((keys, file))
+        cuts = np.searchsorted(file[order], np.arange(len(self.files) + 1))
+        for found, lo, hi in zip(self.files, cuts, cuts[1:]):
+            if found and lo < hi:
+                here, asked = order[lo:hi], keys[order[lo:hi]]
+                for table, values in ((found[0], self.plain), (found[1], found[2])):
+                    if len(table):
+                        at = np.minimum(np.searchsorted(table, asked), len(table) - 1)
+                        known = table[at] == asked
+                        for column, value in zip(out, values):
+                            column[here[known]] = value[at[known]] if isinstance(value, np.ndarray) else value
+        return out
+
+
 class Scorer:
     """Looks up probabilities in the memory-mapped arrays of a model."""
 
@@ -315,23 +405,12 @@ class Scorer:
         self.model, self.words = model, WordTable(model.word_files)
         self.columns = {c: self.words.column(c, np.int64) for c in WORD_COLUMNS}
         self.end = int(self.words.find(np.array([END]))[0])
-        self.pairs = [(_mapped(f"{f}.keys", np.int64), _mapped(f"{f}.n", np.float32)) if f else None
-                      for f in model.pair_files]
-
-    def _pair_counts(self, left: np.ndarray, right: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-        keys, counts = left << 32 | right, np.zeros(len(left))
-        file = _file_of(left, right, frequency, len(self.pairs))
-        order = np.lexsort((keys, file))
-        cuts = np.searchsorted(file[order], np.arange(len(self.pairs) + 1))
-        for pairs, lo, hi in zip(self.pairs, cuts, cuts[1:]):
-            if pairs and lo < hi:
-                asked = keys[order[lo:hi]]
-                at = np.minimum(np.searchsorted(pairs[0], asked), len(pairs[0]) - 1)
-                counts[order[lo:hi]] = np.where(pairs[0][at] == asked, pairs[1][at], 0)
-        return counts
+        # The longest runs are no context of others.
+        self.runs = [RunTable(files, ("n", "total", "left"), (1.0, 1.0, longer[0])) for files, longer
+                     in zip(model.run_files, model.run_discounts[1:])] + [RunTable(model.run_files[-1], ("n",), (1.0,))]
 
     def log10(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log10 probability after the token before it, and its training count."""
+        """Each token's log10 probability after the tokens before it, and its training count."""
         m, ids = self.model, self.words.find(tokens)
         distinct, at = np.unique(ids, return_inverse=True)
         facts = {c: column[distinct].astype(np.float64) for c, column in self.columns.items()}
@@ -340,18 +419,31 @@ class Scorer:
             return np.array([0.0, *d])[np.minimum(n, 3).astype(np.int64)]
 
         a = facts["continuations"]
-        lower = ((a - discount(a, m.word_discounts)) / m.pairs + m.freed / (m.types + 1))[at]
-        before = _previous(ids, bounds, self.end)
-        where = np.searchsorted(distinct, before)  # each text ends here, so END is among them too
-        d1, d2, d3 = m.pair_discounts
-        context = facts["count"]
-        left_over = (d1 * facts["once"] + d2 * facts["twice"] + d3 * facts["more"]) / np.maximum(context, 1)
-        total, weight = context[where], np.where(context > 0, left_over, 1.0)[where]
-        seen = np.flatnonzero((ids >= 0) & (before >= 0))
-        n = np.zeros(len(ids))
-        n[seen] = self._pair_counts(before[seen], ids[seen], total[seen])
-        p = (n - discount(n, m.pair_discounts)) / np.maximum(total, 1) + weight * lower
-        return np.log10(p), context[at]
+        p = ((a - discount(a, m.word_discounts)) / m.pairs + m.freed / (m.types + 1))[at]
+        columns = _runs(ids, bounds, self.end, len(self.runs) + 1)
+        where = np.searchsorted(distinct, columns[-2])  # each text ends here, so END is among them too
+        d1, d2, d3 = m.run_discounts[0]
+        left = (d1 * facts["once"] + d2 * facts["twice"] + d3 * facts["more"]) / np.maximum(facts["total"], 1)
+        total, left = facts["total"][where], left[where]
+        rarest, known, count = facts["count"][where], ids >= 0, facts["count"][at]
+        for length, (table, d) in enumerate(zip(self.runs, m.run_discounts), 2):
+            run = columns[-length:]
+            known = known & (run[0] >= 0)
+            if length > 2:
+                rarest = np.minimum(rarest, facts["count"][np.searchsorted(distinct, run[0])])
+            # One more run, of END only, is what stands before a text.
+            asked = np.flatnonzero(known)
+            ends = np.full(1, self.end)
+            values = table.find([np.append(c[asked], ends) for c in run],
+                                np.append(rarest[asked], self.columns["count"][ends]))
+            n = np.zeros(len(ids))
+            n[asked] = values[0][:-1]
+            p = (n - discount(n, d)) / np.maximum(total, 1) + np.where(total > 0, left, 1.0) * p
+            if len(values) > 1:
+                total, left = np.zeros(len(ids)), np.zeros(len(ids))
+                total[asked], left[asked] = values[1][:-1], values[2][:-1]
+                total, left = (_previous(x, bounds, v[-1]) for x, v in ((total, values[1]), (left, values[2])))
+        return np.log10(p), count
 
 
 @lru_cache(maxsize=1)
