@@ -1,8 +1,9 @@
 """Licence notices in documents: Dice coefficient over word bigrams against templates.
 
-Lines and paragraphs are normalised to lower-case words.  Two sets of a and b
-bigrams can reach a Dice coefficient d only if a lies between d / (2 - d) * b and
-(2 - d) / d * b, so a text is compared only with templates of a fitting size.
+Texts are read as lower-case words, so line breaks and comment signs do not matter.
+A stretch of a text can reach a Dice coefficient d with a template of b bigrams
+only if they share d / (2 - d) * b of them, so stretches are looked for only where a
+text has that many.  Each begins and ends with a bigram of the template.
 """
 
 from __future__ import annotations
@@ -10,6 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU = (("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+        ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"))
+
+
+def _gnu_notices() -> tuple[tuple[str, str], ...]:
+    """The notices that the GNU licences recommend, for each licence and version."""
+    found = []
+    for short, name, version in _GNU:
+        spdx = f"{short}-{version if '.' in version else version + '.0'}"
+        title = f"GNU {name} Public License"
+        free = f"is free software: you can redistribute it and/or modify it under the terms of the {title}"
+        found += [(f"{spdx}-only", f"This work is licensed under the {title}, version {version}."),
+                  (f"{spdx}-or-later", f"This work is licensed under the {title}, version {version} or later.")]
+        for what in ("program", "library"):
+            found += [(f"{spdx}-or-later", f"This {what} {free} as published by the Free Software Foundation, either "
+                                           f"version {version} of the License, or (at your option) any later version."),
+                      (f"{spdx}-only", f"This {what} {free} as published by the Free Software Foundation, "
+                                       f"version {version} of the License."),
+                      (f"{spdx}-only", f"This {what} {free} version {version} as published by the Free Software "
+                                       "Foundation.")]
+    return tuple(found)
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.")
+
 #: Short notices and opening passages of common licences, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -26,61 +56,92 @@ TEMPLATES = (
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either version "
-                         "3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
                 "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                     "License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior written "
+                     "permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    *_gnu_notices(),
 )
 
-LONGEST = 3
-
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
 
 
 def _bigrams(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words; a single word has none."""
+    """Hashes of the pairs of neighbouring words, in order; a single word has none."""
     # Pairing with the array less its first word leaves a last pair without partner.
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))),
                        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
+
+
+def _without_overlaps(places: Column) -> Column:
+    """Of places that overlap, the one that shares most with its template."""
+    def add(kept: Column, place: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return (F.when(last.isNull() | (last["until"] < place["since"]), F.concat(kept, F.array(place)))
+                .when(place["rank"] > last["rank"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(place)))
+                .otherwise(kept))
+    return F.aggregate(F.array_sort(places), F.slice(places, 1, 0), add)
 
 
 def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = 0.85) -> DataFrame:
     """Licences that documents name: ``doc_id``, ``license``, ``dice`` and ``n_places``.
 
-    A place is a line, or a paragraph of several lines that is at most LONGEST
-    times as long as the longest template.  It counts for the
-    template it is most like, if their Dice coefficient is at least ``least``;
-    ``dice`` is the best of the document's places.  Null and empty texts have
-    none; rows that share a doc_id are one document.
+    A place is a stretch of the text whose Dice coefficient with a template is at
+    least ``least``.  Where places overlap, the one that shares most bigrams with its
+    template counts; ``dice`` is the best of the document's places.  Null and empty
+    texts have none; rows that share a doc_id are one document.
     """
     spark = documents.sparkSession
     known = (spark.createDataFrame(templates, "license string, notice string")
-             .withColumn("words", _words(F.col("notice")))
-             .withColumn("theirs", _bigrams(F.col("words"))).drop("words").withColumn("b", F.size("theirs")).where("b > 0"))
-    # One row for each size that can match: a fixed, small table.
-    sizes = known.withColumn("a", F.explode(F.sequence(F.ceil(F.col("b") * (least / (2 - least))).cast("int"),
-                                                       F.floor(F.col("b") * ((2 - least) / least)).cast("int"))))
-    smallest = sizes.agg(F.min("a")).first()[0] or 0
-    longest = LONGEST * max((len(notice) for _, notice in templates), default=0)
-    lines = F.split("text", r"[\r\n]+")
-    places = F.when(F.size(lines) > 1, F.concat(lines, F.filter(
-        F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")) & (F.char_length(p) <= longest)))).otherwise(lines)
-    mine = (documents.select("doc_id", F.posexplode(places).alias("place", "line"))
-            .withColumn("words", _words(F.col("line"))).where(F.size("words") > smallest)
-            .withColumn("ours", _bigrams(F.col("words"))).withColumn("a", F.size("ours")))
-    dice = 2 * F.size(F.array_intersect("ours", "theirs")) / (F.col("a") + F.col("b"))
-    return (mine.join(F.broadcast(sizes), "a").withColumn("dice", dice).where(F.col("dice") >= least)
-            .groupBy("doc_id", "place").agg(F.max(F.struct("dice", "license")).alias("best"))
-            .groupBy("doc_id", F.col("best.license").alias("license"))
-            .agg(F.max("best.dice").alias("dice"), F.count(F.lit(1)).alias("n_places")))
+             .select("license", _bigrams(_words(F.col("notice"))).alias("all"))
+             .select("license", F.size("all").alias("n"), F.array_distinct("all").alias("theirs")).where("n > 0")
+             .withColumn("needed", F.ceil(F.size("theirs") * (least / (2 - least)) - 1e-9)))
+    # A fixed, small table in one row.
+    every = known.agg(F.collect_list(F.struct("license", "n", "theirs", "needed")).alias("templates"),
+                      F.array_distinct(F.flatten(F.collect_list("theirs"))).alias("any"))
+    texts = (documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                              F.explode(F.array(_bigrams(_words(F.col("text"))))).alias("ours"))
+             .join(F.broadcast(every)))
+    likely = (texts.withColumn("shared", F.array_intersect("ours", "any"))
+              .select("doc_id", "row", "ours", F.explode(F.filter("templates", lambda t: (F.size("shared") >= t["needed"]) & (
+                  F.size(F.array_intersect("shared", t["theirs"])) >= t["needed"]))).alias("t")))
+    # Where the text has bigrams of the template.
+    hits = likely.select("doc_id", "row", "ours", "t", F.explode(F.array(F.array_compact(F.transform(
+        "ours", lambda h, at: F.when(F.array_contains("t.theirs", h), at))))).alias("hits"))
+    begins = hits.select("*", F.posexplode("hits").alias("k", "since"))
+    # The end that fits best if no bigram is repeated; the coefficient is then computed exactly.
+    ahead = F.slice("hits", F.col("k") + 1, F.ceil(F.col("t.n") * ((2 - least) / least)).cast("int"))
+    end = F.array_max(F.transform(ahead, lambda at, i: F.struct(
+        (2 * F.least(i + 1, F.col("t.n")) / (at - F.col("since") + 1 + F.col("t.n"))).alias("about"), at.alias("until"))))
+    stretches = (begins.select("doc_id", "row", "ours", "t", "since", F.explode(F.array(end)).alias("end"))
+                 .select("doc_id", "row", "t", "since", "end.until", F.explode(F.array(F.array_distinct(F.slice(
+                     "ours", F.col("since") + 1, F.col("end.until") - F.col("since") + 1)))).alias("part")))
+    shared = F.size(F.array_intersect("part", "t.theirs"))
+    places = (stretches.select("doc_id", "row", "since", "until", "t.license", shared.alias("shared"),
+                               (2 * shared / (F.size("part") + F.size("t.theirs"))).alias("dice"))
+              .where(F.col("dice") >= least)
+              .groupBy("doc_id", "row").agg(F.collect_list(F.struct(
+                  "since", "until", F.struct("shared", "dice", "license").alias("rank"))).alias("places")))
+    return (places.select("doc_id", F.explode(_without_overlaps(F.col("places"))).alias("place"))
+            .groupBy("doc_id", F.col("place.rank.license").alias("license"))
+            .agg(F.max("place.rank.dice").alias("dice"), F.count(F.lit(1)).alias("n_places")))
