@@ -19,9 +19,13 @@ from flowscope.sources.tables import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that the classifier chain, trained on the labelled ones, finds toxic."""
+    """Remove documents that the classifier chain, trained on the labelled ones, finds toxic.
+
+    Without labels nothing is known to be toxic, and all documents stay.
+    """
     chain = toxicity.train_on_labels(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
-    return toxicity.score(docs, chain).where(F.col("p_toxic") < toxicity.THRESHOLD).select(*docs.columns)
+    return toxicity.score(docs, chain).where(
+        F.col("p_toxic").isNull() | (F.col("p_toxic") < toxicity.THRESHOLD)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

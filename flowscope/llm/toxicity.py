@@ -112,7 +112,7 @@ def train(labelled: DataFrame, labels: tuple[str, ...], training_documents: int
 
     At most about ``training_documents`` rows are used, chosen by a hash of
     doc_id, so what is fitted in memory is bounded.  Without any labelled row
-    every probability is one half.
+    the chain has no models and knows no probability.
     """
     rows = labelled.dropna(subset=list(labels))
     share = min(1.0, training_documents / max(rows.select("doc_id").count(), 1))
@@ -121,6 +121,8 @@ def train(labelled: DataFrame, labels: tuple[str, ...], training_documents: int
                      *[F.col(c).cast("double").alias(c) for c in labels])
              .mapInArrow(_extract(labels), ", ".join(["features array<int>, fold long", *[f"{c} double" for c in labels]]))
              .toArrow().combine_chunks())
+    if not table.num_rows:
+        return Chain(tuple(labels), ())
     lists = table.column("features").combine_chunks()
     texts = Texts(lists.flatten().to_numpy().astype(np.int64),
                   np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64))
@@ -147,6 +149,8 @@ def train_on_labels(documents: DataFrame, labels: DataFrame) -> Chain:
 def score(documents: DataFrame, chain: Chain) -> DataFrame:
     """Add ``p_<label>`` for each label of the chain; null and empty texts have no words.
 
+    The probabilities are null if the chain had nothing to learn from.
+
     All columns of ``documents`` are kept; it must have ``text``.
     """
     names = [f"p_{label}" for label in chain.labels]
@@ -158,4 +162,6 @@ def score(documents: DataFrame, chain: Chain) -> DataFrame:
                 yield pa.record_batch([*part.columns, *map(pa.array, found)], names=[*part.schema.names, *names])
 
     kept = documents.drop(*names)
+    if not chain.models:
+        return kept.withColumns({n: F.lit(None).cast("double") for n in names})
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *[StructField(n, DoubleType()) for n in names]]))
