@@ -2,7 +2,7 @@
 
 A short item inside a long document has a tiny Jaccard similarity with it, so
 items and document windows are compared at like sizes.  Items fall into
-classes of up to 8, 16, 32, ... shingles.  For a class of size u the documents
+classes of up to 1, 2, 4, 8, ... shingles.  For a class of size u the documents
 are read as overlapping windows of 2u shingles, u apart, so that one window
 holds any passage of the class whole.  An item is a candidate where it shares
 one of many minima with a window; the exact share of its shingles that the
@@ -28,7 +28,6 @@ from flowscope.llm.word_hashes import hash_words, runs, shingles, slices
 # An item of over half its class shares at least 0.19 of the union with its window, at 80 %
 # containment; 64 minima then all differ with a probability of about one in a million.
 HASHES = 64
-SMALLEST_CLASS = 8
 ITEM_BLOCK_BYTES = 16 << 20
 
 _rng = np.random.Generator(np.random.PCG64(11))
@@ -45,7 +44,7 @@ class ItemIndex:
 
     def __init__(self, items: list[np.ndarray]):
         self.items = items
-        sizes = np.array([max(len(x), SMALLEST_CLASS) for x in items])
+        sizes = np.array([len(x) for x in items])
         classes = 1 << np.ceil(np.log2(sizes)).astype(int)
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for size in np.unique(classes):
