@@ -17,6 +17,8 @@ from flowscope.llm import byte_bpe, decontamination, near_duplicates, secret_sca
 from flowscope.llm.storage import stored
 from flowscope.sources.tables import load
 
+ROW = "_row_number"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the classifier chain, trained on the labelled ones, finds toxic.
@@ -28,22 +30,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.col("p_toxic").isNull() | (F.col("p_toxic") < toxicity.THRESHOLD)).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row with a number of its own, as ids may be null or repeated; stored, so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; a repeated row stays once."""
-    groups = stored(near_duplicates.near_duplicates(docs), "duplicate-groups")
-    gone = groups.where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "repeated-ids")
-    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    """Keep the document with the smallest id of each group; rows without words are one group if they share an id."""
+    rows = _numbered(docs)
+    found = stored(near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+                   .withColumnRenamed("doc_id", ROW), "duplicate-groups")
+    copies = found.where("not kept").select(ROW, F.col("component_id").alias("component"))
+    members = copies.unionByName(copies.select(F.col("component").alias(ROW), "component").distinct())
+    wordless = found.where("n_shingles = 0").select(ROW, F.lit(None).cast("long").alias("component"))
+    grouped = stored(members.unionByName(wordless).join(rows.select(ROW, "doc_id"), ROW)
+                     .where("component is not null or doc_id is not null"), "duplicate-members")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    first = (grouped.groupBy("component", F.when(F.col("component").isNull(), F.col("doc_id")).alias("shared_id"))
+             .agg(best.alias("best")).select(F.col(f"best.{ROW}").alias(ROW)))
+    gone = grouped.select(ROW).join(first, ROW, "left_anti")
+    return rows.join(gone, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that contain an item of the benchmark."""
-    leaks = stored(decontamination.contained_items(docs, load(spark, sf_dir, "benchmark"))
-                   .select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = stored(decontamination.contained_items(rows.select(F.col(ROW).alias("doc_id"), "text"),
+                                                   load(spark, sf_dir, "benchmark"))
+                   .select(F.col("doc_id").alias(ROW)).distinct(), "leaked-documents")
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
