@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import (byte_bpe, decontamination, fingerprints, language_model, licenses,
+from flowscope.llm import (byte_bpe, decontamination, fingerprints, language_model, licenses, line_duplicates,
                            near_duplicates, repeated_passages, secret_scan, toxicity)
 from flowscope.sources.tables import load
 
@@ -74,3 +74,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 200 bytes or more that occur more than once in the documents."""
     return repeated_passages.remove_repeated(load(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove long lines that five or more documents share from all of them but the one with the largest id."""
+    docs = load(spark, data_dir, "documents")
+    kept = line_duplicates.keep_lines(docs, line_duplicates.keep_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
