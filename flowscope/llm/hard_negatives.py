@@ -193,14 +193,17 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     blocks = stored(rows.mapInArrow(_pack_vectors, VECTOR_BLOCK), "vector-blocks")
     chosen = rows.where(anchors)
     none = F.array().cast("array<array<long>>").alias("positives")
-    # A fixed set of queries against all vectors, block by block.
-    meetings = blocks.crossJoin(chosen.select("*", none).mapInArrow(_pack_anchors, ANCHOR_BLOCK))
-    near = stored(_ranked(meetings.mapInArrow(_best_positives(positives), "anchor_id long, positive_id long, score long"),
-                          ["anchor_id"], "score", "positive_id", positives), "positives")
+
+    def meetings(anchors_left: DataFrame) -> DataFrame:
+        """A fixed set of queries against all vectors, block by block."""
+        return blocks.crossJoin(stored(anchors_left.mapInArrow(_pack_anchors, ANCHOR_BLOCK), "anchor-blocks"))
+
+    near = stored(_ranked(meetings(chosen.select("*", none)).mapInArrow(
+        _best_positives(positives), "anchor_id long, positive_id long, score long"),
+        ["anchor_id"], "score", "positive_id", positives), "positives")
     pairs = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.array("positive_id", "score")).alias("positives"))
-    meetings = blocks.crossJoin(chosen.join(pairs, "vec_id").select("vec_id", "label", "values", "positives")
-                                .mapInArrow(_pack_anchors, ANCHOR_BLOCK))
-    found = meetings.mapInArrow(_best_negatives(negatives, low, high), "anchor_id long, positive_id long, negative_id long, "
-                                                                       "positive_score long, negative_score long")
+    found = meetings(chosen.join(pairs, "vec_id").select("vec_id", "label", "values", "positives")).mapInArrow(
+        _best_negatives(negatives, low, high),
+        "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
     return (_ranked(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives)
             .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
