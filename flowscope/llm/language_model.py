@@ -33,7 +33,7 @@ from flowscope.session import work_folder
 #: Stands after the last word of a text and before the first.
 END = np.uint64(0x2545F4914F6CDD1D)
 # Tokens counted at once in a task, and training tokens whose pairs share a file (fewer for longer runs).
-COUNTED_TOKENS, FILE_TOKENS = 1 << 21, 1 << 22
+COUNTED_TOKENS, FILE_TOKENS = 1 << 21, 1 << 21
 #: Of a run: its own count, then the sum of the counts of its extensions by a word and how many have count 1, 2 and more.
 FACTS = ("continuations", "total", "once", "twice", "more")
 WORD_COLUMNS = ("count", *FACTS)
@@ -81,11 +81,11 @@ def _runs(ids: np.ndarray, bounds: np.ndarray, end: int, order: int) -> list[np.
 
 
 def _summed(columns: list[np.ndarray], facts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct sorted runs and the sums of their facts."""
+    """Distinct sorted runs and the sums of their facts.  The list ``columns`` is emptied on the way, to free its arrays."""
     if not len(columns[0]):
         return columns, facts
     order = np.lexsort(columns[::-1])
-    columns = [c[order] for c in columns]
+    columns = [columns.pop(0)[order] for _ in range(len(columns))]
     new = np.ones(len(order), dtype=bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     first = np.flatnonzero(new)
@@ -103,6 +103,11 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
 
 
+def _small(ids: np.ndarray) -> np.ndarray:
+    """Ids in half the memory where they fit."""
+    return ids.astype(np.int32) if ids.max(initial=0) < (1 << 31) - 2 else ids
+
+
 def _mapped(path: str, kind: type) -> np.ndarray:
     store, name = fs.FileSystem.from_uri(path)
     if store.get_file_info(name).size == 0:
@@ -186,7 +191,10 @@ def _file_of(before: np.ndarray, last: np.ndarray, counts: np.ndarray, files: in
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """Tokens of several texts at a time, up to a bounded number of tokens (or one slice)."""
+    """Tokens of several texts at a time, up to a bounded number of tokens (or one slice).
+
+    The reader may empty the list, so that its arrays are freed while it works on.
+    """
     held, size = [], 0
     for batch in batches:
         for part in slices(batch):
@@ -256,9 +264,11 @@ def _count_runs(word_files: tuple[str, ...], order: int, files: int):
         table = _word_table(word_files)
         end = int(table.find(np.array([END]))[0])
         for held in _chunks(batches):
-            texts = [_runs(table.find(tokens), bounds, end, order) for tokens, bounds in held]
-            columns = [np.concatenate(column) for column in zip(*texts)]
+            columns = [np.concatenate(column) for column in zip(*(
+                _runs(_small(table.find(tokens)), bounds, end, order) for tokens, bounds in held))]
+            held.clear()
             yield _dealt(*_summed(columns, [np.ones(len(columns[0]), np.int64)]), table.column("n", np.int64), files)
+            pa.default_memory_pool().release_unused()
     return run
 
 
@@ -269,7 +279,7 @@ def _write_runs(folder: str, word_files: tuple[str, ...], files: int, longer: tu
     Runs that occur once, and go on once, are most of all; they are written without values.
     """
     def run(group: pa.Table) -> pa.Table:
-        columns, facts = _summed(_unpacked(group, "words"), _unpacked(group, "facts"))
+        columns, facts = _summed([_small(c) for c in _unpacked(group, "words")], _unpacked(group, "facts"))
         n, path = facts[0], f"{folder}/{uuid.uuid4().hex}"
         key, _ = _keys(columns)
         order, plain, values = np.argsort(key), n == 1, {"n": n}
