@@ -15,7 +15,6 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from flowscope.llm.word_hashes import slices
+from flowscope.llm.worker_memory import held
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words whose ids a Python worker remembers, and the longest such word; others are encoded each time.
@@ -178,10 +178,9 @@ def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-@lru_cache(maxsize=1)
 def _encoder(vocabulary: bytes) -> BytePairEncoder:
     """One encoder per Python worker, kept from task to task."""
-    return BytePairEncoder(parse_ranks(vocabulary))
+    return held(("encoder", vocabulary), lambda: BytePairEncoder(parse_ranks(vocabulary)))
 
 
 def encode(documents: DataFrame, vocabulary: bytes) -> DataFrame:

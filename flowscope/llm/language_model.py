@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.llm import worker_memory
 from flowscope.llm.storage import stored, stored_meanwhile
 from flowscope.llm.word_hashes import BASE, hash_words, mix, slices
 from flowscope.session import work_folder
@@ -171,9 +171,8 @@ class Column:
         return out
 
 
-@lru_cache(maxsize=2)
 def _word_table(files: tuple[str, ...]) -> WordTable:
-    return WordTable(files)
+    return worker_memory.held(("words", files), lambda: WordTable(files))
 
 
 def _keys(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -456,9 +455,8 @@ class Scorer:
         return np.log10(p), count
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: Model) -> Scorer:
-    return Scorer(model)
+    return worker_memory.held(("scorer", model), lambda: Scorer(model))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -8,7 +8,9 @@ text has that many.  Each begins and ends with a bigram of the template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GNU = (("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
@@ -107,39 +109,44 @@ def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     """Licences that documents name: ``doc_id``, ``license``, ``dice`` and ``n_places``.
 
     A place is a stretch of the text whose Dice coefficient with a template is at
-    least ``least``.  Where places overlap, the one that shares most bigrams with its
-    template counts; ``dice`` is the best of the document's places.  Null and empty
-    texts have none; rows that share a doc_id are one document.
+    least ``least``; a bigram that the template lacks counts each time it stands there.  Where places
+    overlap, the one that shares most bigrams with its template counts; ``dice`` is the best of the
+    document's places.  Null and empty texts have none; rows that share a doc_id are one document.
     """
     spark = documents.sparkSession
-    known = (spark.createDataFrame(templates, "license string, notice string")
-             .select("license", _bigrams(_words(F.col("notice"))).alias("all"))
-             .select("license", F.size("all").alias("n"), F.array_distinct("all").alias("theirs")).where("n > 0")
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    known = (spark.createDataFrame(numbered, "number int, license string, notice string")
+             .select("number", "license", _bigrams(_words(F.col("notice"))).alias("all"))
+             .select("number", "license", F.size("all").alias("n"), F.array_distinct("all").alias("theirs")).where("n > 0")
              .withColumn("needed", F.ceil(F.size("theirs") * (least / (2 - least)) - 1e-9)))
-    # A fixed, small table in one row.
-    every = known.agg(F.collect_list(F.struct("license", "n", "theirs", "needed")).alias("templates"),
+    # Fixed, small tables: all templates in one row, and a row for each of their bigrams.
+    every = known.agg(F.collect_list(F.struct("number", "theirs", "needed")).alias("templates"),
                       F.array_distinct(F.flatten(F.collect_list("theirs"))).alias("any"))
+    by_bigram = known.select("number", "license", "n", F.size("theirs").alias("distinct"), F.explode("theirs").alias("bigram"))
     texts = (documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               F.explode(F.array(_bigrams(_words(F.col("text"))))).alias("ours"))
-             .join(F.broadcast(every)))
-    likely = (texts.withColumn("shared", F.array_intersect("ours", "any"))
-              .select("doc_id", "row", "ours", F.explode(F.filter("templates", lambda t: (F.size("shared") >= t["needed"]) & (
-                  F.size(F.array_intersect("shared", t["theirs"])) >= t["needed"]))).alias("t")))
-    # Where the text has bigrams of the template.
-    hits = likely.select("doc_id", "row", "ours", "t", F.explode(F.array(F.array_compact(F.transform(
-        "ours", lambda h, at: F.when(F.array_contains("t.theirs", h), at))))).alias("hits"))
-    begins = hits.select("*", F.posexplode("hits").alias("k", "since"))
+             .join(F.broadcast(every)).withColumn("shared", F.array_intersect("ours", "any")))
+    likely = F.transform(F.filter("templates", lambda t: (F.size("shared") >= t["needed"]) & (
+        F.size(F.array_intersect("shared", t["theirs"])) >= t["needed"])), lambda t: t["number"])
+    # One small row for each place where the text has a bigram of a likely template.
+    hits = (texts.select("doc_id", "row", "ours", likely.alias("likely")).where(F.size("likely") > 0)
+            .select("doc_id", "row", "likely", F.posexplode("ours").alias("since", "bigram"))
+            .join(F.broadcast(by_bigram), "bigram").where(F.array_contains("likely", F.col("number"))))
+    # No stretch that is similar enough holds more of them than this.
+    most = lambda bigrams: F.ceil(bigrams * ((2 - least) / least)).cast("int")
+    longest = max((len(re.split(r"[\W_]+", notice)) for _, notice in templates), default=1)
+    ahead = F.collect_list(F.struct(F.col("since").alias("at"), "bigram")).over(
+        Window.partitionBy("row", "number").orderBy("since").rowsBetween(0, int(longest * (2 - least) / least) + 1))
+    begins = hits.select("doc_id", "row", "number", "license", "n", "distinct", "since", F.slice(ahead, F.lit(1), most(F.col("n"))).alias("ahead"))
     # The end that fits best if no bigram is repeated; the coefficient is then computed exactly.
-    ahead = F.slice("hits", F.col("k") + 1, F.ceil(F.col("t.n") * ((2 - least) / least)).cast("int"))
-    end = F.array_max(F.transform(ahead, lambda at, i: F.struct(
-        (2 * F.least(i + 1, F.col("t.n")) / (at - F.col("since") + 1 + F.col("t.n"))).alias("about"), at.alias("until"))))
-    stretches = (begins.select("doc_id", "row", "ours", "t", "since", F.explode(F.array(end)).alias("end"))
-                 .select("doc_id", "row", "t", "since", "end.until", F.explode(F.array(F.array_distinct(F.slice(
-                     "ours", F.col("since") + 1, F.col("end.until") - F.col("since") + 1)))).alias("part")))
-    shared = F.size(F.array_intersect("part", "t.theirs"))
-    places = (stretches.select("doc_id", "row", "since", "until", "t.license", shared.alias("shared"),
-                               (2 * shared / (F.size("part") + F.size("t.theirs"))).alias("dice"))
-              .where(F.col("dice") >= least)
+    end = F.array_max(F.transform("ahead", lambda hit, i: F.struct(
+        (2 * F.least(i + 1, F.col("n")) / (hit["at"] - F.col("since") + 1 + F.col("n"))).alias("about"),
+        hit["at"].alias("until"), (i + 1).alias("hits"))))
+    stretches = begins.withColumn("end", end).select(
+        "doc_id", "row", "license", "distinct", "since", "end.until", "end.hits",
+        F.size(F.array_distinct(F.transform(F.slice("ahead", F.lit(1), F.col("end.hits")), lambda hit: hit["bigram"]))).alias("shared"))
+    dice = 2 * F.col("shared") / (F.col("until") - F.col("since") + 1 - F.col("hits") + F.col("shared") + F.col("distinct"))
+    places = (stretches.withColumn("dice", dice).where(F.col("dice") >= least)
               .groupBy("doc_id", "row").agg(F.collect_list(F.struct(
                   "since", "until", F.struct("shared", "dice", "license").alias("rank"))).alias("places")))
     return (places.select("doc_id", F.explode(_without_overlaps(F.col("places"))).alias("place"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from flowscope.llm.components import connected_components
 from flowscope.llm.storage import stored
 from flowscope.llm.word_hashes import hash_words, shingles, slices
+from flowscope.llm.worker_memory import free
 
 BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
@@ -53,6 +54,7 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 def _sign(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for part in slices(batch):
                 words, first = hash_words(part.column("text"))
@@ -70,6 +72,7 @@ def _sign(size: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for part in slices(batch):
                 words, first = hash_words(part.column("text"))

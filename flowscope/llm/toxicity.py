@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowscope.llm.word_hashes import NOT_A_LETTER, hash_words, slices
+from flowscope.llm.worker_memory import free
 
 FEATURE_BITS, FOLDS, STEPS = 18, 3, 80
 # At most about so many labelled documents train the models.
@@ -97,6 +98,7 @@ def _fit(texts: Texts, earlier: list[np.ndarray], label: np.ndarray) -> tuple[np
 
 def _extract(labels: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for part in slices(batch):
                 texts = features_of(part.column("text"))
@@ -156,6 +158,7 @@ def score(documents: DataFrame, chain: Chain) -> DataFrame:
     names = [f"p_{label}" for label in chain.labels]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for part in slices(batch):
                 found = chain.probabilities(features_of(part.column("text")))
