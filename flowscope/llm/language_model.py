@@ -349,11 +349,14 @@ def train(documents: DataFrame, order: int = 3) -> Model:
     word_files = _word_files(words, f"{folder}/counts", ("n",), parts)
     files = tokens * (order - 1) // FILE_TOKENS + 1
     run_files, run_discounts = [], []
-    with ExitStack() as tables:
+    with ExitStack() as longer:
         found = texts.mapInArrow(_count_runs(word_files, order, files), PACKED)
         for length in range(order, 1, -1):
             write = _write_runs(f"{folder}/runs-{length}", word_files, files, run_discounts[0] if run_discounts else None)
-            facts = tables.enter_context(stored_meanwhile(found.groupBy("file").applyInArrow(write, PACKED), "run-facts"))
+            table = ExitStack()
+            facts = table.enter_context(stored_meanwhile(found.groupBy("file").applyInArrow(write, PACKED), "run-facts"))
+            longer.close()      # the table that these facts come from is not read again
+            longer.push(table)
             made = facts.where("path is not null").select("file", "path", "sizes").collect()
             have = {r.file: r.path for r in made}
             run_files.insert(0, tuple(have.get(f, "") for f in range(files)))
