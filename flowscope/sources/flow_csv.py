@@ -94,3 +94,9 @@ def read_extracted_flows(spark, path: str) -> DataFrame:
     df = spark.read.schema(schema).option("header", "false").csv(path)
     from flowscope.operators.training import set_label
     return df.select("set_name", *FLOW_COLUMNS, set_label(F.col("set_name")).alias("label"))
+
+
+def read_training_set(spark, path: str) -> DataFrame:
+    """Read back what ``write_training_set`` wrote: typed flow columns and ``label``, found by name in any order."""
+    raw = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    return raw.select(*[typed_value(c).alias(c) for c in FLOW_COLUMNS], F.col("label").cast("int").alias("label"))
