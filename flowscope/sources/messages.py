@@ -49,7 +49,12 @@ def _event_id(ev: str) -> Column:
 
 
 def _timestamp(text: Column) -> Column:
-    return text.try_cast("timestamp")
+    """ISO-8601 text as a time.  Without a zone it is in UTC, whatever the session's zone; without a date it is no time."""
+    text = F.trim(text)
+    zoneless = r"[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?$"
+    full = (F.when(text.endswith("Z"), text).when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
+            .when(text.rlike(zoneless), F.concat(text, F.lit("Z"))).otherwise(text))
+    return F.when(F.substring(text, 5, 1) == "-", full).try_cast("timestamp")
 
 
 def _single_object(schema: T.StructType) -> Column:
@@ -186,3 +191,31 @@ def prediction_messages_of(predictions: DataFrame, keep: list[str] | None = None
         "prediction", "prediction_code"))
     return predictions.select(*(keep or []), F.col("flow_id").alias("msg_key"),
                               value.alias("msg_value"))
+
+
+def _utc_text(ts: Column) -> Column:
+    """A time as ISO-8601 text in UTC with its microseconds, whatever the session's zone."""
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Host alerts as JSON messages keyed by the host's address."""
+    value = F.to_json(F.struct(_utc_text(F.col("timestamp")).alias("timestamp"), "src_ip", "status", "botnet_percentage", "reason"))
+    return alerts.select(F.col("src_ip").alias("msg_key"), value.alias("msg_value"))
+
+
+def packet_messages(samples: DataFrame) -> DataFrame:
+    """Packet samples as JSON messages without a key."""
+    value = F.to_json(F.struct(_utc_text(F.col("timestamp")).alias("timestamp"), "src_ip", "dst_ip", "protocol", "length", "info"))
+    return samples.select(F.lit(None).cast("string").alias("msg_key"), value.alias("msg_value"))
+
+
+MONITORING_FIELDS = ("timestamp string, src_ip string, status string, botnet_percentage double, reason string, dst_ip string, "
+                     "protocol string, length int, info string")
+
+
+def read_monitoring(messages: DataFrame) -> DataFrame:
+    """``msg_key`` and the fields of alert and packet messages; fields that a message lacks are null."""
+    fields = messages.withColumn("e", F.from_json("msg_value", MONITORING_FIELDS)).select("*", "e.*").drop("e", "msg_value")
+    return fields.withColumn("timestamp", _timestamp(F.col("timestamp")))
