@@ -8,8 +8,10 @@ holds any passage of the class whole.  An item is a candidate where it shares
 one of many minima with a window; the exact share of its shingles that the
 document contains then decides.
 
+An item with fewer words than a shingle is looked up as one run of all its words.
+
 Documents are scanned in place, without a shuffle.  The items are the query
-set: they are sent to the scan in blocks of bounded size.
+set: they are sent to the scan in blocks of bounded size, one block at a time.
 """
 
 from __future__ import annotations
@@ -82,23 +84,52 @@ class ItemIndex:
         yield from found
 
 
-def _scan(ids: list[int], items: list[bytes], size: int, percent: int):
+class ShortItems:
+    """Items of fewer words than a shingle: hashes of all their words, by number of words."""
+
+    def __init__(self, hashes: np.ndarray, words: np.ndarray):
+        self.by_words = {}
+        for n in np.unique(words):
+            members = np.flatnonzero(words == n)
+            order = members[np.argsort(hashes[members])]
+            self.by_words[int(n)] = hashes[order], order
+
+    def find(self, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) for every item that stands in one of the texts."""
+        found = set()
+        for n, (hashes, members) in self.by_words.items():
+            here = runs(words, n)
+            low, high = np.searchsorted(hashes, here), np.searchsorted(hashes, here, "right")
+            at = np.flatnonzero(high > low)
+            text = np.searchsorted(first, at, "right") - 1
+            inside = at + n <= first[text + 1]
+            for t, lo, hi in set(zip(text[inside].tolist(), low[at[inside]].tolist(), high[at[inside]].tolist())):
+                found.update((t, int(m)) for m in members[lo:hi])
+        return found
+
+
+def _scan(ids: list[int], items: list[bytes], n_words: list[int], size: int, percent: int):
+    """``n_words`` is the number of words of a short item, and the size of a shingle for others."""
+    long = [k for k, n in enumerate(n_words) if n == size]
+    short = [k for k, n in enumerate(n_words) if n < size]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex([np.frombuffer(x, dtype=np.uint64) for x in items])
+        index = ItemIndex([np.frombuffer(items[k], dtype=np.uint64) for k in long]) if long else None
+        few = ShortItems(np.frombuffer(b"".join(items[k] for k in short), dtype=np.uint64), np.array([n_words[k] for k in short]))
         for batch in batches:
             for part in slices(batch):
                 words, first = hash_words(part.column("text"))
                 pairs = set()
-                for lo, hi, item in index.candidates(runs(words, size)):
+                for lo, hi, item in index.candidates(runs(words, size)) if index else ():
                     docs = range(int(np.searchsorted(first, lo, "right")) - 1, int(np.searchsorted(first, hi + size)))
                     pairs.update((doc, item) for doc in docs if doc < part.num_rows)
-                rows, sets = [], {}
+                rows, sets = [(doc, ids[short[item]], 1, 1) for doc, item in few.find(words, first)], {}
                 for doc, item in sorted(pairs):
                     if doc not in sets:
                         sets = {doc: shingles(words[first[doc]:first[doc + 1]], size)}
                     shared = int(np.isin(index.items[item], sets[doc], assume_unique=True).sum())
                     if 100 * shared >= percent * len(index.items[item]):
-                        rows.append((doc, ids[item], len(index.items[item]), shared))
+                        rows.append((doc, ids[long[item]], len(index.items[item]), shared))
                 doc, item, total, shared = zip(*rows) if rows else ((),) * 4
                 yield pa.record_batch([part.column("doc_id").take(pa.array(doc, pa.int64())),
                                        pa.array(item, pa.int64()), pa.array(total, pa.int64()),
@@ -111,8 +142,9 @@ def _item_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, first = hash_words(batch.column("text"))
-            sets = [np.unique(runs(words[lo:hi], size)).tobytes() for lo, hi in zip(first[:-1], first[1:])]
-            yield pa.record_batch([batch.column("item_id"), pa.array(sets, pa.binary())], names=["item_id", "items"])
+            sets = [shingles(words[lo:hi], size).tobytes() for lo, hi in zip(first[:-1], first[1:])]
+            yield pa.record_batch([batch.column("item_id"), pa.array(sets, pa.binary()), pa.array(np.minimum(np.diff(first), size))],
+                                  names=["item_id", "items", "n_words"])
     return run
 
 
@@ -126,11 +158,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, shingle_words: i
     that the document has, at least ``percent`` of them), one row for each row
     of ``documents`` and each distinct item.
 
-    Null, empty and shorter texts have no shingle, so they are never found and
-    contain nothing.  A null id is returned as null.
+    An item with fewer words than a shingle is one shingle of all its words.  Null and empty
+    texts have no shingle, so they are never found and contain nothing.  A null id is returned as null.
     """
     sets = stored(benchmark.selectExpr("cast(item_id as long) as item_id", "text").distinct()
-                  .mapInArrow(_item_sets(shingle_words), "item_id long, items binary")
+                  .mapInArrow(_item_sets(shingle_words), "item_id long, items binary, n_words long")
                   .where("length(items) > 0"), "benchmark-items")
     total = sets.agg(F.sum(F.length("items"))).first()[0] or 0
     blocks = total // ITEM_BLOCK_BYTES + 1
@@ -140,6 +172,9 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, shingle_words: i
     for block in range(blocks if total else 0):
         rows = sets.where(F.pmod(F.xxhash64("items"), F.lit(blocks)) == block).collect()
         if rows:
-            found.append(docs.mapInArrow(_scan([r.item_id for r in rows], [bytes(r["items"]) for r in rows],
-                                               shingle_words, percent), schema))
+            scan = _scan([r.item_id for r in rows], [bytes(r["items"]) for r in rows], [r.n_words for r in rows],
+                         shingle_words, percent)
+            part = docs.mapInArrow(scan, schema)
+            # Scanned at once, so that no two blocks are held together.
+            found.append(stored(part, "found-items") if blocks > 1 else part)
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
