@@ -20,6 +20,8 @@ BIN_BITS, CODE_BITS, SHINGLE_WORDS = 7, 4, 5
 BINS = 1 << BIN_BITS
 # Texts of one bucket of neighbouring ids are sorted together.
 BUCKET_ROWS = 2000
+#: Most bounds that are taken from the ids themselves.
+BOUNDS = 500
 
 
 def _bin(value: Column) -> Column:
@@ -70,6 +72,25 @@ def fingerprint(documents: DataFrame) -> DataFrame:
     return _with_codes(documents, "text", "codes").withColumn("fingerprint", packed(F.col("codes")))
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    """Add ``bucket``, a range of ids with about BUCKET_ROWS rows.
+
+    Bounds that part the rows evenly come first, and the ids between two bounds are then cut into equal
+    widths; so ids far from all others widen few buckets.  Rows without doc_id are dealt out by their first character.
+    """
+    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
+    buckets = n // BUCKET_ROWS + 1
+    parts = min(buckets, BOUNDS)
+    inner = rows.stat.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts) if parts > 1 else []
+    bounds = sorted({low or 0, *(int(b) for b in inner if low < b <= high)}) + [(high or 0) + 1]
+    each = -(-buckets // parts)
+    known = F.array(*[F.lit(b).cast("long") for b in bounds])
+    part = F.size(F.filter(known, lambda b: b <= F.col("doc_id")))
+    width = F.greatest(F.ceil((F.get(known, part) - F.get(known, part - 1)) / each), F.lit(1))
+    return rows.withColumn("bucket", F.coalesce(part * each + F.floor((F.col("doc_id") - F.get(known, part - 1)) / width),
+                                                -1 - F.coalesce(F.ascii("text"), F.lit(0))).cast("long"))
+
+
 def with_next(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``prepare(rows)`` and ``next``: ``text`` and ``codes`` of the row with the next smaller ``doc_id``.
 
@@ -78,11 +99,9 @@ def with_next(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> Dat
     Buckets of neighbouring ids are sorted apart, and one row of each bucket
     links it to the bucket before, so texts are shuffled once.
     """
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * BUCKET_ROWS // max(n, 1))
     value = F.struct("text", "codes")
     order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("doc_id"), "text")
-    rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / width), F.lit(-1)))
+    rows = _bucketed(rows)
     firsts = (rows.groupBy("bucket").agg(F.max("doc_id").alias("doc_id")))
     by_bucket = Window.orderBy(F.desc("bucket"))
     # Written, so that its measured size decides how it meets the texts.
