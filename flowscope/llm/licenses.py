@@ -125,11 +125,13 @@ def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     by_bigram = known.select("number", "license", "n", F.size("theirs").alias("distinct"), F.explode("theirs").alias("bigram"))
     texts = (documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               F.explode(F.array(_bigrams(_words(F.col("text"))))).alias("ours"))
-             .join(F.broadcast(every)).withColumn("shared", F.array_intersect("ours", "any")))
+             .join(F.broadcast(every))
+             # Exploding one value keeps Spark from computing it again wherever it is used.
+             .select("doc_id", "row", "ours", "templates", F.explode(F.array(F.array_intersect("ours", "any"))).alias("shared")))
     likely = F.transform(F.filter("templates", lambda t: (F.size("shared") >= t["needed"]) & (
         F.size(F.array_intersect("shared", t["theirs"])) >= t["needed"])), lambda t: t["number"])
     # One small row for each place where the text has a bigram of a likely template.
-    hits = (texts.select("doc_id", "row", "ours", likely.alias("likely")).where(F.size("likely") > 0)
+    hits = (texts.select("doc_id", "row", "ours", F.explode(F.array(likely)).alias("likely")).where(F.size("likely") > 0)
             .select("doc_id", "row", "likely", F.posexplode("ours").alias("since", "bigram"))
             .join(F.broadcast(by_bigram), "bigram").where(F.array_contains("likely", F.col("number"))))
     # No stretch that is similar enough holds more of them than this.
