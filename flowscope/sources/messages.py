@@ -50,11 +50,10 @@ def _event_id(ev: str) -> Column:
 
 def _timestamp(text: Column) -> Column:
     """ISO-8601 text as a time.  Without a zone it is in UTC, whatever the session's zone; without a date it is no time."""
-    text = F.trim(text)
-    zoneless = r"[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?$"
-    full = (F.when(text.endswith("Z"), text).when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
-            .when(text.rlike(zoneless), F.concat(text, F.lit("Z"))).otherwise(text))
-    return F.when(F.substring(text, 5, 1) == "-", full).try_cast("timestamp")
+    # Each step uses the text once, so that Spark does not parse its message again.
+    dated = F.regexp_replace(F.trim(text), r"^(?!\d{4}-).*", "")
+    timed = F.regexp_replace(dated, r"^([\d-]{10})$", "$1T00:00:00")
+    return F.regexp_replace(timed, r"([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?)$", "$1Z").try_cast("timestamp")
 
 
 def _single_object(schema: T.StructType) -> Column:
