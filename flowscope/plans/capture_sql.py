@@ -249,6 +249,16 @@ FROM (SELECT s.set_id, l.set_name, l.ip, count(a.src_ip) AS packets,
       GROUP BY ALL)
 """, listed=f"SELECT * FROM ({MONITORED_HOSTS_SQL})")
 
+# What a live stream refuses: packets whose window an earlier frame of the capture has closed.
+REFUSED_PACKETS_SQL = _with("""
+SELECT capture_id, packet_no, ts_us, make_timestamp(window_end - 5000000) AS window_start, src_ip, dst_ip,
+       prior_us - ts_us AS lateness_us
+FROM timed WHERE skip_reason IS NULL AND prior_us >= window_end
+""", timed="""SELECT *, capture_start_us + ((ts_us - capture_start_us) // 5000000 + 1) * 5000000 AS window_end,
+                      max(ts_us) OVER (PARTITION BY capture_id ORDER BY packet_no
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+               FROM decoded""")
+
 QUERIES = {
     "scan_sources": SCAN_SOURCES_SQL,
     "monitored_flow_counts": MONITORED_FLOW_COUNTS_SQL,

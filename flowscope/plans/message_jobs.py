@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import hosts, reports
+from flowscope.operators import hosts, infections, reports
 from flowscope.sources import messages, tables
 
 THRESHOLD = hosts.THRESHOLD_PERCENT
@@ -47,6 +47,16 @@ def first_alerts(spark: SparkSession, data_dir: str, threshold_percent: float =
     return hosts.first_alerts(predictions(spark, data_dir), threshold_percent)
 
 
+def control_servers(spark: SparkSession, data_dir: str, threshold_percent: float = THRESHOLD) -> DataFrame:
+    """Destinations of infected hosts, with how many other hosts use them too."""
+    return infections.control_servers(predictions(spark, data_dir), threshold_percent)
+
+
+def infection_periods(spark: SparkSession, data_dir: str, threshold_percent: float = THRESHOLD) -> DataFrame:
+    """Per host, the periods in which it behaved like a bot."""
+    return infections.infection_periods(predictions(spark, data_dir), threshold_percent)
+
+
 def flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flow_summary(predictions(spark, data_dir))
 

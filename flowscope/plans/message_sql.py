@@ -221,7 +221,38 @@ WHERE json_type(v) = 'OBJECT'
   AND json_type(v, '$.features') = 'OBJECT'
 """
 
+CONTROL_SERVERS_SQL = _with("""
+SELECT dst_ip, count(DISTINCT src_ip) FILTER (WHERE status = 'Botnet') AS infected_hosts,
+       count(DISTINCT src_ip) FILTER (WHERE status = 'Benign') AS other_hosts,
+       count(DISTINCT src_ip) FILTER (WHERE status = 'Botnet') / count(DISTINCT src_ip) AS infected_share,
+       count(*) FILTER (WHERE prediction = 'Botnet') AS botnet_flows,
+       min(timestamp) FILTER (WHERE status = 'Botnet') AS first_seen,
+       max(timestamp) FILTER (WHERE status = 'Botnet') AS last_seen
+FROM predictions JOIN (SELECT src_ip, status FROM hosts) USING (src_ip)
+WHERE dst_ip <> '' GROUP BY dst_ip
+HAVING count(*) FILTER (WHERE status = 'Botnet') > 0
+""", "predictions", "hosts")
+
+INFECTION_PERIODS_SQL = _with("""
+, days AS (
+  SELECT src_ip, CAST(timestamp AS DATE) AS day, count(*) AS flows,
+         count(*) FILTER (WHERE prediction = 'Botnet') AS botnet
+  FROM predictions WHERE timestamp IS NOT NULL GROUP BY ALL),
+numbered AS (
+  SELECT *, botnet * 100.0 / flows >= 5.0 AS bot,
+         row_number() OVER (PARTITION BY src_ip ORDER BY day) AS n,
+         row_number() OVER (PARTITION BY src_ip, botnet * 100.0 / flows >= 5.0 ORDER BY day) AS n_alike,
+         lead(day) OVER (PARTITION BY src_ip ORDER BY day) AS next_day
+  FROM days)
+SELECT src_ip, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days,
+       CAST(sum(flows) AS BIGINT) AS total_flows, CAST(sum(botnet) AS BIGINT) AS botnet_flows,
+       bool_and(next_day IS NOT NULL) AS ended
+FROM numbered WHERE bot GROUP BY src_ip, n - n_alike
+""", "predictions")
+
 QUERIES = {
+    "control_servers": CONTROL_SERVERS_SQL,
+    "infection_periods": INFECTION_PERIODS_SQL,
     "flow_event_decode": FLOW_EVENT_DECODE_SQL,
     "prediction_quarantine": PREDICTION_QUARANTINE_SQL,
     "prediction_event_decode": PREDICTION_EVENT_DECODE_SQL,

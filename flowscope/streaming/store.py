@@ -94,6 +94,13 @@ class Store:
         paths = [f"{self.path(name)}/batch_id={i}" for i in ids]
         return (self.spark.read.option("basePath", self.path(name)).parquet(*paths))
 
+    def snapshot(self, name: str, before: int, schema: str) -> DataFrame:
+        """Table ``name`` as written by the latest batch before ``before``; empty if there is none."""
+        earlier = [b for b in self.batches(name) if b < before]
+        if not earlier:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/batch_id={earlier[-1]}")
+
     def latest_per_key(self, name: str, key: list[str], schema: str | None = None) -> DataFrame:
         """Rows of table ``name`` as of the latest batch that wrote each key."""
         df = self.read(name, schema)
