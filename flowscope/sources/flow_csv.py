@@ -56,22 +56,25 @@ def coerce_numeric(value: Column) -> Column:
     return finite_or_zero(parse_double(value))
 
 
+def model_features() -> list[Column]:
+    """The 22 model features as doubles (bad values 0), from text or typed flow columns."""
+    return [F.when(F.col(c) == "UDP", 1.0).otherwise(0.0).alias("protocol_code") if c == "protocol"
+            else coerce_numeric(F.col(c).cast("string")).alias(c) for c in MODEL_FEATURES]
+
+
 def coerce_training_features(rows: DataFrame) -> DataFrame:
     """Eligible, labelled rows with the 22 model features as doubles (bad values 0).
 
     ``protocol_code`` uses the fixed codes TCP 0, UDP 1, anything else 0;
     the raw ``protocol`` text is kept for encoders fitted on the data.
     """
-    e = eligible_rows(rows)
-    features = []
-    for c in MODEL_FEATURES:
-        if c == "protocol":
-            features.append(F.when(F.col("protocol") == "UDP", 1.0).otherwise(0.0)
-                            .alias("protocol_code"))
-        else:
-            features.append(coerce_numeric(F.col(c)).alias(c))
-    return e.select("path", "line_no", "src_ip", "dst_ip", "protocol", *features,
-                    label_from_path(F.col("path")).alias("label"))
+    return eligible_rows(rows).select("path", "line_no", "src_ip", "dst_ip", "protocol", *model_features(),
+                                      label_from_path(F.col("path")).alias("label"))
+
+
+def training_set_features(training: DataFrame) -> DataFrame:
+    """The same features and label from a training set that is typed and labelled already."""
+    return eligible_rows(training).select("protocol", *model_features(), "label")
 
 
 def read_flow_csv(spark, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ empty and streams start from a new checkpoint.
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,15 +64,29 @@ class Store:
 
     def _start(self) -> str:
         generation = f"gen-{uuid.uuid4().hex[:12]}"
+        self._point_to(generation)
+        return generation
+
+    def _point_to(self, generation: str) -> None:
         (self.spark.createDataFrame([(generation,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/{POINTER}"))
-        return generation
 
     def reset(self) -> "Store":
         """Empty every table and checkpoint by starting a new generation."""
         self.generation = self._start()
         return self
 
+    def successor(self) -> "Store":
+        """A new, empty generation beside this one.  Readers see it once it is put in place with :meth:`replace`."""
+        new = copy.copy(self)
+        new.generation = f"gen-{uuid.uuid4().hex[:12]}"
+        return new
+
+    def replace(self) -> "Store":
+        """Make this generation the one that stores opened from now on read."""
+        self._point_to(self.generation)
+        return self
+
     def path(self, name: str) -> str:
         return f"{self.root}/{self.generation}/{name}"
 
