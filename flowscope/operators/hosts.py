@@ -61,7 +61,8 @@ def host_stats(predictions: DataFrame, threshold_percent: float = THRESHOLD_PERC
         status_of(share, threshold_percent).alias("status"), "last_seen")
 
 
-def _time_bucket(ts, width_us: int):
+def time_bucket(ts, width_us: int):
+    """Number of the time bucket; rows without a time come before all others."""
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_us)), F.lit(-(2 ** 62)))
 
 
@@ -70,7 +71,7 @@ def running_host_state(predictions: DataFrame, threshold_percent: float = THRESH
     """Host counters and status after each prediction, in arrival order."""
     order = [F.col(c).asc_nulls_first() for c in PREDICTION_ORDER]
     running = running_aggregates(
-        predictions, ["src_ip"], order, _time_bucket(F.col("timestamp"), bucket_us),
+        predictions, ["src_ip"], order, time_bucket(F.col("timestamp"), bucket_us),
         sums={"seq": F.lit(1).cast("long"),
               "botnet_flows": (F.col("prediction") == BOTNET).cast("long")},
         materialize=True)
@@ -89,12 +90,16 @@ def first_alerts(predictions: DataFrame, threshold_percent: float = THRESHOLD_PE
                  bucket_us: int = HOST_BUCKET_US) -> DataFrame:
     """At most one alert per host: the first prediction at or over the threshold."""
     state = running_host_state(predictions, threshold_percent, bucket_us)
+    return first_crossings(state.withColumn("timestamp", F.col("last_seen")), threshold_percent)
+
+
+def first_crossings(state: DataFrame, threshold_percent: float = THRESHOLD_PERCENT) -> DataFrame:
+    """The alert of each host's first prediction whose running ``botnet_percentage`` reaches the threshold."""
     over = state.where(F.col("botnet_percentage") >= F.lit(threshold_percent))
     first = over.groupBy("src_ip").agg(F.min_by(
-        F.struct("last_seen", "botnet_percentage"),
-        F.struct("last_seen", "flow_id", "topic_partition", "msg_offset")).alias("_a"))
+        F.struct("timestamp", "botnet_percentage"), F.struct(*PREDICTION_ORDER)).alias("_a"))
     return first.select(
-        F.col("_a.last_seen").alias("timestamp"), "src_ip", F.lit(BOTNET).alias("status"),
+        F.col("_a.timestamp").alias("timestamp"), "src_ip", F.lit(BOTNET).alias("status"),
         F.col("_a.botnet_percentage").alias("botnet_percentage"),
         F.lit(alert_reason(threshold_percent)).alias("reason"))
 

@@ -44,3 +44,30 @@ def under_root(rows: DataFrame, roots: DataFrame, path: str = "path",
     for c in roots.columns:
         missing = missing.withColumn(c, F.lit(None).cast(roots.schema[c].dataType))
     return matched.unionByName(missing)
+
+
+# Length of the pieces by which texts find the names inside them.
+PIECE = 4
+
+
+def pieces(text: Column) -> Column:
+    """All distinct pieces of ``text`` with up to ``PIECE`` characters, the empty one included."""
+    def of_length(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
+                           lambda i: F.substring(text, i, n))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(PIECE)), of_length)))
+
+
+def with_rarest_piece(names: DataFrame, name: str, piece: str = "piece") -> DataFrame:
+    """``names`` with the piece of column ``name`` that the fewest names share.
+
+    A text that contains the name also contains this piece, so the two meet in a join on
+    equality.  Rare pieces keep names with a common beginning from meeting every text.
+    """
+    whole = F.col(name)
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole) - PIECE + 1, F.lit(1))),
+                      lambda i: F.substring(whole, i, F.lit(PIECE)))
+    cuts = names.select(name).distinct().select(name, F.explode(F.array_distinct(cut)).alias(piece))
+    shared = cuts.groupBy(piece).agg(F.count(F.lit(1)).alias("_names"))
+    rarest = cuts.join(shared, piece).groupBy(name).agg(F.min(F.struct("_names", piece))[piece].alias(piece))
+    return names.join(rarest, name)

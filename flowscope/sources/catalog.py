@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.operators.joins import broadcast_if_small, under_root
+from flowscope.operators.joins import pieces, under_root, with_rarest_piece
 
 CAPTURE_SUFFIXES = (".pcap", ".pcapng")
 
@@ -44,17 +44,16 @@ def monitored_hosts(address_lines: DataFrame, sets: DataFrame) -> DataFrame:
     neither the tag nor a letter.  Files are those whose base name contains
     ``ip``.
     """
-    # Matching is by substring, so the (few) set tags are shipped to every
-    # task, after checking how many there are.
-    tags = broadcast_if_small(sets.select(F.col("name").alias("set_name"),
-                                          F.replace(F.lower(F.col("name")), F.lit("_"), F.lit(""))
-                                          .alias("tag")))
+    tags = with_rarest_piece(sets.select(F.col("name").alias("set_name"), F.replace(
+        F.lower(F.col("name")), F.lit("_"), F.lit("")).alias("tag")), "tag")
     lines = (address_lines.withColumn("_file", F.lower(base_name(F.col("path"))))
              .where(F.col("_file").contains("ip")))
     file_names_set = F.col("_file").contains(F.col("tag"))
     line_key = F.replace(F.lower(F.col("line")), F.lit("_"), F.lit(""))
     line_names_set = line_key.contains(F.col("tag"))
-    relevant = lines.join(tags, file_names_set | line_names_set, "inner")
+    # Every tag has one piece, so a line meets it once, whether its file or the line itself names the set.
+    met = F.explode(F.array_distinct(F.concat(pieces(F.col("_file")), F.coalesce(pieces(line_key), F.array()))))
+    relevant = lines.withColumn("piece", met).join(tags, "piece").where(file_names_set | line_names_set)
     tokens = relevant.select(
         "set_name", "tag", file_names_set.alias("_by_file"),
         F.explode(F.split(F.trim(F.col("line"), F.lit(" \t\r")), r"[ \t\r]+")).alias("ip"))

@@ -93,21 +93,28 @@ class Store:
     def checkpoint(self, name: str) -> str:
         return self.path(f"_checkpoints/{name}")
 
-    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
+    def write_batch(self, df: DataFrame, name: str, batch_id: int, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
 
     def batches(self, name: str) -> list[int]:
         return committed_batches(self.spark, self.path(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """All committed batches of table ``name`` (with their ``batch_id``)."""
+        """All committed batches of table ``name`` (with their ``batch_id``).
+
+        With a ``schema`` a table without batches, or with empty ones only, is empty.
+        """
         ids = self.batches(name)
         if not ids:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed batch")
             return self.spark.createDataFrame([], schema + ", batch_id int")
         paths = [f"{self.path(name)}/batch_id={i}" for i in ids]
-        return (self.spark.read.option("basePath", self.path(name)).parquet(*paths))
+        reader = self.spark.read.option("basePath", self.path(name))
+        return (reader.schema(schema + ", batch_id int") if schema else reader).parquet(*paths)
 
     def snapshot(self, name: str, before: int, schema: str) -> DataFrame:
         """Table ``name`` as written by the latest batch before ``before``; empty if there is none."""

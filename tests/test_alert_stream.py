@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from flowscope.operators import hosts
 from flowscope.session import work_folder
-from flowscope.sources import messages
-from flowscope.streaming import jobs
+from flowscope.sources import messages, tables
+from flowscope.streaming import crossings, jobs
 from flowscope.streaming.store import Store
 
 SCHEMA = "topic_partition int, msg_offset long, msg_key string, msg_value string, broker_ts timestamp"
@@ -38,3 +40,28 @@ def test_late_and_undated_predictions_and_new_hosts(spark):
     assert sorted(found.collect(), key=key) == sorted(expected.select(*found.columns).collect(), key=key)
     assert {r.src_ip for r in found.collect()} == {"10.0.0.1", "10.0.0.2", "10.0.0.3"}
     assert jobs.drain_alerts(spark, f"{root}/topic", store).count() == 3
+
+
+def test_only_hours_that_may_hold_a_crossing_are_read(spark):
+    # Made-up counts: (host, hour, predictions, of them Botnet, batch).
+    counts = spark.createDataFrame([
+        ("quiet", 1, 50, 0, 0), ("quiet", 2, 50, 1, 1),       # 1 of 51 at best
+        ("late", 1, 10, 0, 0), ("late", 3, 10, 1, 0), ("late", 2, 5, 1, 1),
+        ("old", 1, 1, 1, 0), ("alerted", 1, 1, 1, 1)], "src_ip string, hour long, flows long, botnet long, batch_id int")
+    alerted = spark.createDataFrame([("alerted",)], "src_ip string")
+    found = crossings.hours_to_read(counts, alerted, 0, 5.0).collect()
+    assert sorted(map(tuple, found)) == [("late", 2, 10, 0), ("late", 3, 15, 1)]
+
+
+def test_any_split_into_drains_alerts_as_one_pass_when_messages_come_in_order(spark, sf0001):
+    root = work_folder(spark, "split-alerts")
+    store = Store(spark, f"{root}/store")
+    log = tables.prediction_messages(spark, sf0001)
+    expected = hosts.first_alerts(messages.decode_predictions(log))
+    at = F.coalesce(F.get_json_object("msg_value", "$.timestamp"), F.lit(""))
+    edge = log.select(F.percentile_approx(F.unix_micros(at.try_cast("timestamp")), 0.5)).first()[0]
+    early = F.coalesce(F.unix_micros(at.try_cast("timestamp")) < edge, F.lit(True))
+    for k, part in enumerate((log.where(early), log.where(~early))):
+        part.coalesce(1).write.parquet(f"{root}/topic/part-{k}")
+        found = jobs.drain_alerts(spark, f"{root}/topic", store)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(*found.columns).collect())) != []
