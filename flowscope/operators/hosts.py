@@ -167,7 +167,11 @@ def merge_host_stats(hosts: DataFrame, predictions: DataFrame,
     Counts add up, ``last_seen`` takes the later time, share and status are
     recomputed; hosts new in the batch are inserted.
     """
-    batch = host_stats(predictions, threshold_percent)
+    return add_host_stats(hosts, host_stats(predictions, threshold_percent), threshold_percent)
+
+
+def add_host_stats(hosts: DataFrame, batch: DataFrame, threshold_percent: float = THRESHOLD_PERCENT) -> DataFrame:
+    """One host table from two that count different predictions."""
     b = batch.select([F.col(c).alias(f"b_{c}") for c in HOST_COLUMNS])
     merged = hosts.join(b, hosts["src_ip"] == b["b_src_ip"], "full_outer")
 

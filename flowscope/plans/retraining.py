@@ -11,6 +11,7 @@ from flowscope.plans.model_jobs import detector_path
 from flowscope.session import work_folder
 from flowscope.sources import flow_csv, messages, sinks, tables
 from flowscope.streaming import jobs
+from flowscope.streaming.host_table import host_table, merge_into_host_table
 from flowscope.streaming.store import Store, exists
 
 PRESENT, RETRAINED = "present", "retrained"
@@ -57,7 +58,7 @@ def rescore_history(events: DataFrame, store: Store, model_path: str,
     new = store.successor()
     new.write_batch(jobs.scored_events(events, detector.load(model_path)), "predictions", 0)
     predictions = new.read("predictions").drop("batch_id")
-    new.write_batch(hosts.host_stats(predictions, threshold_percent), "hosts", 0)
+    merge_into_host_table(new, predictions, 0, threshold_percent)
     new.write_batch(hosts.first_alerts(predictions, threshold_percent), "alerts", 0)
     return new.replace()
 
@@ -79,6 +80,6 @@ def history_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = tables.table_path(data_dir, "prediction_messages")
     jobs.sync_predictions(spark, topic, store)
     jobs.run_host_table(spark, topic, store)
-    old = jobs.host_table(store)
+    old = host_table(store)
     events = messages.decode_flow_events(tables.flow_messages(spark, data_dir))
-    return changed_verdicts(old, jobs.host_table(rescore_history(events, store, detector_path(spark, data_dir))))
+    return changed_verdicts(old, host_table(rescore_history(events, store, detector_path(spark, data_dir))))

@@ -11,6 +11,7 @@ from flowscope.plans import model_jobs, retraining
 from flowscope.schemas import FLOW_COLUMNS
 from flowscope.sources import flow_csv, messages, tables
 from flowscope.streaming import jobs
+from flowscope.streaming.host_table import HOST_SCHEMA, host_table, merge_into_host_table
 from flowscope.streaming.store import Store
 
 
@@ -40,15 +41,15 @@ def test_rescoring_replaces_results_and_lists_changes(spark, sf0001, scratch_dir
     events = messages.decode_flow_events(tables.flow_messages(spark, sf0001))
     path = model_jobs.detector_path(spark, sf0001)
     store = Store(spark, scratch_dir)
-    old = spark.createDataFrame([("10.255.0.1", 4, 4, 0, 0.0, hosts.BENIGN, None)], jobs.HOST_SCHEMA)   # made-up host
-    store.write_batch(old, "hosts", 7)
+    old = spark.createDataFrame([("10.255.0.1", "Benign", None)] * 4, "src_ip string, prediction string, timestamp timestamp")
+    merge_into_host_table(store, old, 7)   # four made-up predictions
     retraining.rescore_history(events, store, path)
     current = Store(spark, scratch_dir)
     want = jobs.scored_events(events, detector.load(path))
     assert current.read("predictions").count() == want.count() > 0
-    assert sorted(jobs.host_table(current).collect()) == sorted(hosts.host_stats(want).collect())
+    assert sorted(host_table(current).collect()) == sorted(hosts.host_stats(want).collect())
     assert current.read("alerts").count() == hosts.first_alerts(want).count()
-    changes = {r.src_ip: r for r in retraining.changed_verdicts(jobs.host_table(store), jobs.host_table(current)).collect()}
+    changes = {r.src_ip: r for r in retraining.changed_verdicts(host_table(store), host_table(current)).collect()}
     gone = changes.pop("10.255.0.1")
     assert (gone.old_flows, gone.new_flows, gone.new_status, gone.changed) == (4, 0, None, True)
     assert sum(r.new_flows for r in changes.values()) == want.count() and all(r.changed for r in changes.values())
@@ -56,6 +57,6 @@ def test_rescoring_replaces_results_and_lists_changes(spark, sf0001, scratch_dir
 
 @pytest.mark.parametrize("old, new, changed", [("Benign", "Benign", False), ("Benign", "Botnet", True)])
 def test_a_verdict_changes_with_the_status_alone(spark, old, new, changed):
-    tables_ = [spark.createDataFrame([("10.0.0.1", n, n, 0, 0.0, status, None)], jobs.HOST_SCHEMA)
+    tables_ = [spark.createDataFrame([("10.0.0.1", n, n, 0, 0.0, status, None)], HOST_SCHEMA)
                for n, status in ((1, old), (2, new))]
     assert retraining.changed_verdicts(*tables_).first().changed is changed
