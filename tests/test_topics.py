@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flowscope.plans import capture_jobs, message_jobs, stream_jobs
 from flowscope.session import work_folder
-from flowscope.sources import messages
+from flowscope.sources import messages, tables
 from flowscope.streaming import topics
+from flowscope.streaming.sources import frame_stream, message_stream
 from flowscope.streaming.store import Store
 
 
@@ -45,6 +46,26 @@ def test_topics_hold_all_alerts_and_samples(spark, odd_dir):
     assert found.where("topic = 'alerts' and msg_key <> src_ip or topic = 'raw_packets' and msg_key is not null").count() == 0
 
 
+def test_a_stream_reads_a_folder_of_files_whatever_its_name(spark, sf0001):
+    """Tables are folders of files or single files, and both are called ``<name>.parquet``."""
+    root = work_folder(spark, "folder-names")
+    for name, stream in (("prediction_messages", message_stream), ("capture_frames", frame_stream)):
+        table = tables.load(spark, sf0001, name)
+        table.repartition(3).write.parquet(f"{root}/{name}.parquet")
+        for k, location in enumerate((f"{root}/{name}.parquet", f"{root}/{name}.parquet/", f"{sf0001}/{name}.parquet",
+                                      f"{root}/{name}.parquet/part-*")):
+            out = f"{root}/{name}-read-{k}"
+            (stream(spark, location).writeStream.option("checkpointLocation", f"{out}-checkpoint")
+             .trigger(availableNow=True).start(out, format="parquet").awaitTermination())
+            assert spark.read.parquet(out).count() == table.count() > 0
+
+
+def test_topics_without_messages_are_empty(spark):
+    store = Store(spark, work_folder(spark, "no-messages"))
+    for folder in stream_jobs.publish_monitoring(store).values():
+        assert spark.read.schema(stream_jobs.MESSAGE_SCHEMA).parquet(folder).count() == 0
+
+
 def test_times_do_not_depend_on_the_session(spark):
     texts = ["2026-03-02T12:30:00Z", "2026-03-02T12:30:00", "2026-03-02 13:30:00+01:00", "2026-03-02", "12:30:00", "T12:30", "", None]
     old = spark.conf.get("spark.sql.session.timeZone")
