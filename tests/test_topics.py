@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowscope.plans import capture_jobs, message_jobs, stream_jobs
 from flowscope.session import work_folder
 from flowscope.sources import messages, tables
-from flowscope.streaming import topics
+from flowscope.streaming import jobs, topics
 from flowscope.streaming.sources import frame_stream, message_stream
 from flowscope.streaming.store import Store
 
@@ -66,6 +66,15 @@ def test_topics_without_messages_are_empty(spark):
         assert spark.read.schema(stream_jobs.MESSAGE_SCHEMA).parquet(folder).count() == 0
 
 
+def test_the_predictions_table_of_an_empty_topic_is_empty(spark, sf0001):
+    store = Store(spark, work_folder(spark, "no-predictions"))
+    topic = jobs.make_folder(spark, store.path("empty.parquet"))
+    jobs.sync_predictions(spark, topic, store)
+    found = jobs.predictions_table(store)
+    assert found.count() == 0
+    assert found.dtypes == stream_jobs.prediction_table_sync(spark, sf0001).dtypes
+
+
 def test_times_do_not_depend_on_the_session(spark):
     texts = ["2026-03-02T12:30:00Z", "2026-03-02T12:30:00", "2026-03-02 13:30:00+01:00", "2026-03-02", "12:30:00", "T12:30", "", None]
     old = spark.conf.get("spark.sql.session.timeZone")
