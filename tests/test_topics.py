@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from flowscope.plans import capture_jobs, message_jobs, stream_jobs
+from flowscope.plans import capture_jobs, message_jobs, model_jobs, stream_jobs
 from flowscope.session import work_folder
 from flowscope.sources import messages, tables
 from flowscope.streaming import jobs, topics
@@ -75,6 +75,18 @@ def test_the_predictions_table_of_an_empty_topic_is_empty(spark, sf0001):
     assert found.dtypes == stream_jobs.prediction_table_sync(spark, sf0001).dtypes
 
 
+def test_the_scored_flows_of_an_empty_topic_are_empty(spark, sf0001):
+    store = Store(spark, work_folder(spark, "no-flow-events"))
+    model, full = model_jobs.detector_path(spark, sf0001, trees=3), tables.table_path(sf0001, "flow_messages")
+    jobs.run_scoring(spark, jobs.make_folder(spark, store.path("empty.parquet")), store, model)
+    empty = jobs.scored_flows_table(store)
+    assert empty.count() == 0
+    filled = store.successor()
+    jobs.run_scoring(spark, full, filled, model)
+    assert jobs.scored_flows_table(filled).count() > 0
+    assert spark.read.parquet(f"{filled.path('scored_flows')}/batch_id=0").dtypes == empty.dtypes
+
+
 def test_times_do_not_depend_on_the_session(spark):
     texts = ["2026-03-02T12:30:00Z", "2026-03-02T12:30:00", "2026-03-02 13:30:00+01:00", "2026-03-02", "12:30:00", "T12:30", "", None]
     old = spark.conf.get("spark.sql.session.timeZone")
