@@ -102,3 +102,13 @@ def test_clustering_cost_is_near_the_best_of_ten_seeds(spark, sf0001):
     best = min(KMeans(k=10, seed=s, featuresCol="v", maxIter=100, tol=1e-9).fit(vec)
                .summary.trainingCost for s in range(10))
     assert ours <= 1.05 * best + 1e-9
+
+
+def test_memory_for_splits_does_not_change_the_forest(spark, sf0001, monkeypatch):
+    rows = model_jobs.training_rows(spark, sf0001)
+    forests = []
+    for megabytes in (detector.SPLIT_MEMORY_MB, 1, 256):
+        monkeypatch.setattr(detector, "SPLIT_MEMORY_MB", megabytes)
+        forests.append(detector.fit_detector(rows, trees=20, with_clusters=False).stages[-1])
+        assert forests[-1].getMaxMemoryInMB() == megabytes
+    assert len({f.toDebugString.split("\n", 1)[1] for f in forests}) == 1
