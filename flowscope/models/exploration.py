@@ -81,12 +81,16 @@ def best_kmeans(rows: DataFrame, features_col: str, k: int, seed: int = 42,
                 runs: int = 5, max_iter: int = 100) -> KMeansModel:
     """K-means fitted from several seeded starts; the lowest within-cluster cost wins."""
     best, best_cost = None, None
-    for r in range(runs):
-        model = KMeans(k=k, seed=seed + r, featuresCol=features_col, predictionCol="cluster",
-                       maxIter=max_iter, tol=1e-9).fit(rows)
-        cost = model.summary.trainingCost
-        if best is None or cost < best_cost:
-            best, best_cost = model, cost
+    vectors = rows.select(features_col).persist()   # computed once for all starts
+    try:
+        for r in range(runs):
+            model = KMeans(k=k, seed=seed + r, featuresCol=features_col, predictionCol="cluster",
+                           maxIter=max_iter, tol=1e-9).fit(vectors.select(features_col))
+            cost = model.summary.trainingCost
+            if best is None or cost < best_cost:
+                best, best_cost = model, cost
+    finally:
+        vectors.unpersist()
     return best
 
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowscope.models import detector
 from flowscope.plans import model_jobs
+from flowscope.sources import tables
 
 
 def test_split_is_repeatable_and_near_the_asked_share(spark, sf001):
@@ -112,3 +114,11 @@ def test_memory_for_splits_does_not_change_the_forest(spark, sf0001, monkeypatch
         forests.append(detector.fit_detector(rows, trees=20, with_clusters=False).stages[-1])
         assert forests[-1].getMaxMemoryInMB() == megabytes
     assert len({f.toDebugString.split("\n", 1)[1] for f in forests}) == 1
+
+
+def test_routing_keeps_each_row_once(spark, sf0001, scratch_dir):
+    """Lines that are there twice stay two rows each."""
+    rows = tables.flow_csv_rows(spark, sf0001)
+    rows.union(rows).write.parquet(f"{scratch_dir}/flow_csv_rows.parquet")
+    routed = model_jobs.cluster_routing(spark, scratch_dir)
+    assert routed.count() == 2 * model_jobs.training_rows(spark, sf0001).count() > 0
