@@ -48,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     first = (grouped.groupBy("component", F.when(F.col("component").isNull(), F.col("doc_id")).alias("shared_id"))
              .agg(best.alias("best")).select(F.col(f"best.{ROW}").alias(ROW)))
-    gone = grouped.select(ROW).join(first, ROW, "left_anti")
+    # As a table its size is known, so that a short list of rows does not make Spark shuffle the texts.
+    gone = stored(grouped.select(ROW).join(first, ROW, "left_anti"), "removed-copies")
     return rows.join(gone, ROW, "left_anti").select(*docs.columns)
 
 
