@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from flowscope.sources import messages
+import pytest
+
+from flowscope.sources import messages, tables
 
 # Made-up messages: (value, source port if it decodes, label).
 CASES = [
@@ -55,3 +57,14 @@ def test_flow_events_keep_bad_features_as_null_and_check_types(spark):
     first, last = messages.decode_flow_events(log).orderBy("msg_offset").collect()
     assert (first.total_pkts, first.average_payload, last.total_pkts) == (5, None, None)
     assert math.isnan(first.var_packet_size) and first.sport == 5
+
+
+@pytest.mark.parametrize("decode", [messages.decode_flow_events, messages.quarantine_flow_events,
+                                    messages.decode_predictions, messages.quarantine_predictions])
+def test_filters_do_not_parse_messages_again(spark, sf0001, decode):
+    found = decode(tables.flow_messages(spark, sf0001))
+    if "total_pkts" in found.columns:
+        found = found.where("total_pkts > 2 and var_packet_size is not null")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    filters = [line for line in plan if "Filter" in line.split("(")[0]]
+    assert filters and not any("json" in line.lower() for line in filters)
