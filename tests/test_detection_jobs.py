@@ -76,3 +76,16 @@ def test_exports_hold_what_the_saved_detector_says(spark, sf0001):
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == "Botnet").alias("bad")).collect()}
     assert {r.src_ip: (r.scored_flows, r.botnet_flows) for r in hosts.collect() if r.scored_flows} == per_host
     assert hosts.where("(status = 'Botnet') <> (botnet_percentage >= 5)").count() == 0
+
+
+def test_offline_detection_scores_each_flow_once(spark, sf0001, monkeypatch):
+    scored, seen = model_jobs.score_capture_flows(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        seen.add(1)
+        return True
+
+    monkeypatch.setattr(model_jobs, "score_capture_flows", lambda *_: scored.where(counted("src_ip")))
+    hosts = model_jobs.offline_detection(spark, sf0001).collect()
+    assert seen.value == sum(r.scored_flows for r in hosts) == scored.count() > 0
