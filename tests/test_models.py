@@ -122,3 +122,13 @@ def test_routing_keeps_each_row_once(spark, sf0001, scratch_dir):
     rows.union(rows).write.parquet(f"{scratch_dir}/flow_csv_rows.parquet")
     routed = model_jobs.cluster_routing(spark, scratch_dir)
     assert routed.count() == 2 * model_jobs.training_rows(spark, sf0001).count() > 0
+
+
+def test_training_rows_of_one_file_are_spread_over_tasks(spark):
+    rows = spark.range(0, 4 * detector.ROWS_PER_TASK, numPartitions=1).persist()
+    even = detector.spread(rows)
+    sizes = [r["count"] for r in even.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.1 * detector.ROWS_PER_TASK
+    assert even.distinct().count() == sum(sizes) == 4 * detector.ROWS_PER_TASK
+    few = spark.range(0, 100, numPartitions=1).persist()
+    assert detector.spread(few) is few
