@@ -71,7 +71,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
     ranks = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # As a table between them, so that each core has one Python worker at a time instead of two.
+    encoded = stored(byte_bpe.encode(docs, ranks), "token-ids")
+    decoded = byte_bpe.decode(encoded, ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
